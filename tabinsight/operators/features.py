@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +69,21 @@ def label_indexes(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     return ranked.unionByName(null_rows)
 
 
+class NumericSlots(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Clears the one-hot attributes of the assembled vector, so tree learners treat every
+    slot as a number and each split is a threshold (value <= t goes left)."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(FEATURES_COL, F.col(FEATURES_COL).alias(FEATURES_COL, metadata={}))
+
+
 def encoding_stages(spec: TableSpec, features_col: str = FEATURES_COL) -> list:
-    """Index, one-hot encode and assemble; rows with a null or NaN input are skipped."""
+    """Index, one-hot encode and assemble; rows with a null or NaN input are skipped.
+
+    The indexer sends null and unseen labels to index K; the encoder sees K + 1
+    categories and drops the last, so those labels become all zeros and each block has
+    exactly one slot per training label.
+    """
     cats = list(spec.categoricals)
     indexer = StringIndexer(
         inputCols=cats,
@@ -77,14 +92,14 @@ def encoding_stages(spec: TableSpec, features_col: str = FEATURES_COL) -> list:
         stringOrderType="frequencyDesc",
     )
     encoder = OneHotEncoder(
-        inputCols=[_idx(c) for c in cats], outputCols=[_ohe(c) for c in cats], dropLast=True, handleInvalid="keep"
+        inputCols=[_idx(c) for c in cats], outputCols=[_ohe(c) for c in cats], dropLast=True, handleInvalid="error"
     )
     assembler = VectorAssembler(
         inputCols=[_ohe(c) for c in cats] + list(spec.date_features) + list(spec.numerics),
         outputCol=features_col,
         handleInvalid="skip",
     )
-    return [indexer, encoder, assembler]
+    return [indexer, encoder, assembler, NumericSlots()]
 
 
 def label_filter(label: str) -> SQLTransformer:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import clean_number
-from tabinsight.operators.ranking import null_safe_on, with_positions
+from tabinsight.operators.ranking import join_keys, with_positions
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), value: str = "value") -> DataFrame:
@@ -157,10 +157,7 @@ def box_stats(df: DataFrame, value_col: str, by: Sequence[str] = (), whis: float
     if by:
         # One row per group; Spark's adaptive execution broadcasts it when it is small
         # and splits a hot group's partition when it is not.
-        f = q.select(*by, "lower_fence", "upper_fence")
-        joined = vals.join(f, null_safe_on(vals, f, by)).select(
-            *[vals[c] for c in by], "_v", "lower_fence", "upper_fence"
-        )
+        joined = join_keys(vals, q.select(*by, "lower_fence", "upper_fence"), by)
     else:
         f = q.select(F.lit(0).alias("_k"), "lower_fence", "upper_fence")
         # A single row: broadcasting it is always safe.
@@ -186,7 +183,7 @@ def box_stats(df: DataFrame, value_col: str, by: Sequence[str] = (), whis: float
         "n_high",
     ]
     if by:
-        out = q.join(w, null_safe_on(q, w, by)).select(*[q[c] for c in by], *cols)
+        out = join_keys(q, w, by).select(*by, *cols)
     else:
         out = q.withColumn("_k", F.lit(0)).join(F.broadcast(w.withColumn("_k", F.lit(0))), "_k").select(*cols)
     return out
@@ -199,9 +196,7 @@ def box_outliers(df: DataFrame, value_col: str, by: Sequence[str], keep: Sequenc
         *by, "lower_fence", "upper_fence"
     )
     rows = df.select(*dict.fromkeys([*keep, *by, value_col])).where(clean_number(value_col).isNotNull())
-    j = rows.join(q, null_safe_on(rows, q, by)).select(
-        *[rows[c] for c in dict.fromkeys([*keep, *by, value_col])], "lower_fence", "upper_fence"
-    )
+    j = join_keys(rows, q, by)
     v = F.col(value_col)
     side = F.when(v < F.col("lower_fence"), F.lit("low")).when(v > F.col("upper_fence"), F.lit("high"))
     return j.withColumn("side", side).where(F.col("side").isNotNull())
@@ -227,7 +222,7 @@ def histogram(
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     if by:
-        j = vals.join(rng, null_safe_on(vals, rng, by)).select(*[vals[c] for c in by], "_v", "_lo", "_w")
+        j = join_keys(vals, rng.select(*by, "_lo", "_w"), by)
     else:
         j = vals.withColumn("_k", F.lit(0)).join(F.broadcast(rng.withColumn("_k", F.lit(0))), "_k")
     raw = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int")
@@ -240,16 +235,14 @@ def histogram(
     b2 = F.when((b1 < bins - 1) & (F.col("_v") >= lower(b1 + 1)), b1 + 1).otherwise(b1)
     counts = j.select(*by, b2.alias("bin")).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = rng.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    cond = null_safe_on(grid, counts, by)
-    cond = (grid["bin"] == counts["bin"]) if cond is None else cond & (grid["bin"] == counts["bin"])
-    low = grid["_lo"] + grid["bin"] * grid["_w"]
-    up = (low + grid["_w"]) if upper_from_lower else (grid["_lo"] + (grid["bin"] + 1) * grid["_w"])
-    out = grid.join(counts, cond, "left").select(
-        *[grid[c] for c in by],
-        grid["bin"].cast("int").alias("bin"),
+    low = F.col("_lo") + F.col("bin") * F.col("_w")
+    up = (low + F.col("_w")) if upper_from_lower else (F.col("_lo") + (F.col("bin") + 1) * F.col("_w"))
+    out = join_keys(grid, counts, [*by, "bin"], "left").select(
+        *by,
+        F.col("bin").cast("int").alias("bin"),
         low.alias("lower"),
         up.alias("upper"),
-        F.coalesce(counts["n"], F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
     return out
 

@@ -29,6 +29,19 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return cond
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null keys matching null keys; keeps the left columns and the
+    right's other columns.  Both sides are aliased, so frames derived from the same
+    source join without ambiguity."""
+    lf, rt = left.alias("_jl"), right.alias("_jr")
+    cond = None
+    for k in keys:
+        e = F.col(f"_jl.`{k}`").eqNullSafe(F.col(f"_jr.`{k}`"))
+        cond = e if cond is None else cond & e
+    rest = [c for c in right.columns if c not in set(keys)]
+    return lf.join(rt, cond, how).select("_jl.*", *[F.col(f"_jr.`{c}`") for c in rest])
+
+
 def with_positions(
     df: DataFrame,
     order_by: Sequence[Column],

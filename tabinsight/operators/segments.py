@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import round_measure
-from tabinsight.operators.ranking import null_safe_on, rank_rows, top_k
+from tabinsight.operators.ranking import join_keys, rank_rows, top_k
 
 
 def long_keys(df: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +112,5 @@ def segment_report(df: DataFrame, keys: Sequence[str], target: str, k: int = 10,
     best = stats.where(F.col("_avg").isNotNull()).orderBy(*_segment_order(keys, "_avg")).limit(1)
     best = best.select(*keys, F.lit(True).alias("is_best"))
     # ``best`` has at most one row.
-    out = top.join(F.broadcast(best), null_safe_on(top, best, keys), "left")
-    return out.select(
-        "rank", *[top[c] for c in keys], "n", "avg_revenue", F.coalesce(F.col("is_best"), F.lit(False)).alias("is_best")
-    )
+    out = join_keys(top, F.broadcast(best), keys, "left")
+    return out.select("rank", *keys, "n", "avg_revenue", F.coalesce(F.col("is_best"), F.lit(False)).alias("is_best"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabinsight.operators import profile as p
 from tabinsight.operators.correlation import ranked_features
 from tabinsight.functions.hashing import hash_rank_key
+from tabinsight.operators.ranking import join_keys
 from tabinsight.plans.tables import OPEN_DATE_SQL, restaurants, with_date_features
 from tabinsight.spec import RESTAURANTS
 
@@ -90,14 +91,10 @@ def grouped_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = p.box_stats(lk, TARGET, by=["key_name", "key_value"])
     # Groups whose revenue is all null still get a row, with n 0.
     groups = lk.select("key_name", "key_value").distinct()
-    j = groups.join(
-        stats,
-        groups["key_name"].eqNullSafe(stats["key_name"]) & groups["key_value"].eqNullSafe(stats["key_value"]),
-        "left",
-    )
+    j = join_keys(groups, stats, ["key_name", "key_value"], "left")
     return j.select(
-        groups["key_name"],
-        groups["key_value"],
+        "key_name",
+        "key_value",
         F.coalesce(stats["n"], F.lit(0)).cast("bigint").alias("n"),
         "q1", "median", "q3", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker",
         (F.col("n_low") + F.col("n_high")).alias("n_outliers"),

@@ -17,7 +17,9 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for this library's persisted artefacts."""
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder itself, not the per-application subfolder Spark creates in
+    # it, so artefacts outlive one session.
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
