@@ -141,20 +141,33 @@ def slot_names(layout: list[tuple]) -> list[str]:
     return [c if b in ("date", "numeric") else f"{c}={lab}" for _s, b, c, lab, _w in layout]
 
 
+def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where every listed column is present and not NaN."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return df.where(cond)
+
+
 def standardize(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Rows where every column is present and not NaN, with each column replaced by its
     z-score (value - mean) / sample standard deviation over those rows (0 when the
-    deviation is 0).  Mean and deviation come from one aggregate of 2 x len(cols) values,
-    joined back as a single broadcast row."""
+    deviation is 0 or undefined).
+
+    The 2 x len(cols) statistics come back as one row (bounded by the column count) and
+    enter the projection as literals, which keeps the plan small for wide inputs.
+    """
     cols = list(cols)
-    clean = df.select(*keep, *[clean_number(c).alias(c) for c in cols]).na.drop(subset=cols)
+    clean = complete_rows(df, cols)
     stats = clean.agg(
-        *[F.avg(c).alias(f"_m_{i}") for i, c in enumerate(cols)],
-        *[F.stddev_samp(c).alias(f"_s_{i}") for i, c in enumerate(cols)],
-    ).withColumn("_k", F.lit(0))
-    j = clean.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k")
+        *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)],
+    ).first()
     zs = []
     for i, c in enumerate(cols):
-        s = F.col(f"_s_{i}")
-        zs.append(F.when(s > 0, (F.col(c) - F.col(f"_m_{i}")) / s).otherwise(F.lit(0.0)).alias(c))
-    return j.select(*keep, *zs)
+        m, s = stats[f"m{i}"], stats[f"s{i}"]
+        if m is None or s is None or not s > 0:
+            zs.append(F.lit(0.0).alias(c))
+        else:
+            zs.append(((F.col(c).cast("double") - F.lit(m)) / F.lit(s)).alias(c))
+    return clean.select(*keep, *zs)
