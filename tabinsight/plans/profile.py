@@ -250,3 +250,10 @@ SELECT g.city, coalesce(q.n, 0) AS n, q.q1, q.median, q.q3, q.q1 - 1.5 * (q.q3 -
        q.q3 + 1.5 * (q.q3 - q.q1) AS upper_fence
 FROM g LEFT JOIN q ON g.city IS NOT DISTINCT FROM q.city
 """
+
+DATE_FEATURES_SQL = f"""
+WITH d AS (SELECT restaurant_id, open_date AS open_text, {OPEN_DATE_SQL} AS od FROM restaurants)
+SELECT restaurant_id, open_text, od AS open_date, CAST(year(od) AS INTEGER) AS open_year,
+       CAST(month(od) AS INTEGER) AS open_month, CAST(DATE '2022-12-31' - od AS INTEGER) AS days_open,
+       od IS NOT NULL AS date_valid FROM d
+"""
