@@ -16,7 +16,7 @@ from tabinsight.plans.tables import (
     with_date_features,
     with_split,
 )
-from tabinsight.session import work_dir
+from tabinsight.session import fresh_dir, work_dir
 from tabinsight.spec import OPENINGS, RESTAURANTS
 
 TARGET = RESTAURANTS.target
@@ -37,8 +37,8 @@ def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     (all stored columns) to the work folder, and their first six columns returned."""
     df = restaurants(spark, data_dir)
     kept = df.where(valid_row())
-    out = f"{work_dir(spark)}/valid_restaurants"
-    kept.write.mode("overwrite").parquet(out)
+    out = fresh_dir(f"{work_dir(spark)}/valid_restaurants")
+    kept.write.parquet(out)
     return spark.read.parquet(out).select(*df.columns[:6])
 
 

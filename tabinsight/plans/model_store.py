@@ -2,26 +2,52 @@
 
 Jobs that explain or reuse a model (importances, coefficients, scoring of new rows)
 load the model fitted by the training job instead of fitting it again.  The key is a
-digest of the input files and the parameters, so new data or new settings always
-lead to a new fit.
+digest of the input files and the parameters, so new data or new settings always lead
+to a new fit.  Each fit is saved to a new folder and recorded in an append-only
+registry table; nothing saved earlier is ever overwritten.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from tabinsight.session import input_fingerprint, work_dir
+from tabinsight.session import fresh_dir, input_fingerprint, work_dir
 from tabinsight.sources.tables import table_path
 
+# Version of the fitting code; part of every key so older saved models are not reused.
+CODE_VERSION = "2"
+
 _loaded: dict[str, object] = {}
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str, params: str) -> str:
-    key = input_fingerprint(table_path(data_dir, "restaurants"), extra=f"{name}|{params}")
-    return f"{work_dir(spark)}/models/{name}-{key}"
+def model_key(data_dir: str, name: str, params: str) -> str:
+    digest = input_fingerprint(table_path(data_dir, "restaurants"), extra=f"{name}|{params}|{CODE_VERSION}")
+    return f"{name}-{digest}"
+
+
+def _registry(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/models/registry"
+
+
+def registered_path(spark: SparkSession, key: str) -> str | None:
+    """The most recently saved model folder for ``key``, if any."""
+    try:
+        rows = (
+            spark.read.parquet(_registry(spark))
+            .where(F.col("key") == key)
+            .orderBy(F.col("saved_at").desc())
+            .limit(1)
+            .collect()
+        )
+    except AnalysisException:
+        return None
+    return rows[0]["path"] if rows else None
 
 
 def load_or_fit(
@@ -32,14 +58,24 @@ def load_or_fit(
     fit: Callable[[], PipelineModel],
     loader: Callable[[str], object] = PipelineModel.load,
 ):
-    """The saved model for (input, name, params), fitting and saving it when absent."""
-    path = model_path(spark, data_dir, name, params)
-    if path in _loaded:
-        return _loaded[path]
-    try:
-        model = loader(path)
-    except Exception:
+    """The saved model for (input, name, params), fitting, saving and registering it when absent."""
+    key = model_key(data_dir, name, params)
+    if key in _loaded:
+        return _loaded[key]
+    path = registered_path(spark, key)
+    model = None
+    if path:
+        try:
+            model = loader(path)
+        except Exception:
+            model = None
+    if model is None:
         model = fit()
-        model.write().overwrite().save(path)
-    _loaded[path] = model
+        path = fresh_dir(f"{work_dir(spark)}/models/{key}")
+        model.write().save(path)
+        spark.createDataFrame(
+            [(key, path, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))],
+            "key string, path string, saved_at timestamp_ntz",
+        ).write.mode("append").parquet(_registry(spark))
+    _loaded[key] = model
     return model

@@ -19,9 +19,9 @@ from tabinsight.operators import features as fe
 from tabinsight.operators import models as mo
 from tabinsight.operators.tuning import cross_validate
 from tabinsight.plans.features import model_frame, test_rows, training_rows, valid_row
-from tabinsight.plans.model_store import load_or_fit, model_path
+from tabinsight.plans.model_store import load_or_fit
 from tabinsight.plans.tables import openings, restaurants
-from tabinsight.session import work_dir
+from tabinsight.session import fresh_dir, work_dir
 from tabinsight.spec import OPENINGS, RESTAURANTS
 
 TARGET = RESTAURANTS.target
@@ -85,7 +85,7 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes of the regression tree: heap id, depth, split, training rows and mean."""
     m = fitted_model(spark, data_dir, "decision_tree")
-    scratch = model_path(spark, data_dir, "decision_tree", "v1") + "-tree"
+    scratch = f"{work_dir(spark)}/tree_nodes"
     return ex.tree_nodes(spark, mo.learner(m), _names(m), scratch)
 
 
@@ -114,11 +114,11 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     m = fitted_model(spark, data_dir, "linear_regression")
     raw = restaurants(spark, data_dir)
     scored = mo.score(m, model_frame(raw)).select(*[F.col(c) for c in raw.columns if c != "open_date"], "prediction")
-    base = f"{work_dir(spark)}/scored_restaurants"
-    scored.write.mode("overwrite").parquet(f"{base}/rows")
+    base = fresh_dir(f"{work_dir(spark)}/scored_restaurants")
+    scored.write.parquet(f"{base}/rows")
     out = spark.read.parquet(f"{base}/rows")
     skipped = raw.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(out.agg(F.count(F.lit(1)).alias("n_scored")))
-    skipped.select((F.col("n_rows") - F.col("n_scored")).alias("n_skipped")).write.mode("overwrite").parquet(
+    skipped.select((F.col("n_rows") - F.col("n_scored")).alias("n_skipped")).write.parquet(
         f"{base}/n_skipped"
     )
     return out.select("restaurant_id", TARGET, "prediction")
@@ -240,7 +240,8 @@ def opening_rejects(typed: DataFrame) -> DataFrame:
 
 def score_new_openings(model, raw_openings: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Score each distinct opening once with the tuned model; unscorable rows are written
-    to ``<out_dir>/rejects`` with a reason and the scores to ``<out_dir>/scores``."""
+    with a reason to ``rejects`` and the scores to ``scores``, in a new run folder under
+    ``out_dir``."""
     one = raw_openings.dropDuplicates([OPENINGS.id_col])
     typed = model_frame(one, OPENINGS)
     scored = mo.score(model, typed).select(
@@ -248,9 +249,10 @@ def score_new_openings(model, raw_openings: DataFrame, out_dir: str | None = Non
     )
     if out_dir is None:
         return scored
-    opening_rejects(typed).drop("features").write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
-    return raw_openings.sparkSession.read.parquet(f"{out_dir}/scores")
+    run = fresh_dir(out_dir)
+    opening_rejects(typed).write.parquet(f"{run}/rejects")
+    scored.write.parquet(f"{run}/scores")
+    return raw_openings.sparkSession.read.parquet(f"{run}/scores")
 
 
 def score_openings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,12 @@ def input_fingerprint(*paths: str, extra: str = "") -> str:
                 entries.append(f"{st.st_size}:{st.st_mtime_ns}")
             h.update("|".join(sorted(entries)).encode())
     return h.hexdigest()[:16]
+
+
+def fresh_dir(base: str) -> str:
+    """A folder name under ``base`` that no earlier run used.
+
+    Jobs write each run's output to a new folder and never delete or overwrite what an
+    earlier run wrote; a DataFrame returned by an earlier run stays readable.
+    """
+    return f"{base.rstrip('/')}/run={uuid.uuid4().hex}"

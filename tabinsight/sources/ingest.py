@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabinsight.session import fresh_dir
 from tabinsight.functions.dates import date_parts, days_since, parse_date, valid_date_text
 from tabinsight.sources.tables import validate_schema
 from tabinsight.spec import TableSpec
@@ -52,17 +53,19 @@ def quarantined_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def ingest_typed(raw: DataFrame, spec: TableSpec, declared: T.StructType, out_dir: str) -> IngestResult:
-    """Validate against the declared schema, then write the typed and quarantine tables.
+    """Validate against the declared schema, then write the typed and quarantine tables
+    into a new run folder under ``out_dir``.
 
-    Both writes overwrite their folder, so a rerun on the same input gives the same
-    tables.  Validation happens before anything is written.
+    A rerun on the same input writes the same tables again (into its own folder).
+    Validation happens before anything is written.
     """
     validate_schema(raw.schema, declared)
     raw = raw.select(*[f.name for f in declared.fields])
-    typed_path = f"{out_dir.rstrip('/')}/typed"
-    quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    typed_rows(raw, spec).write.mode("overwrite").parquet(typed_path)
-    quarantined_rows(raw, spec).write.mode("overwrite").parquet(quarantine_path)
+    run = fresh_dir(out_dir)
+    typed_path = f"{run}/typed"
+    quarantine_path = f"{run}/quarantine"
+    typed_rows(raw, spec).write.parquet(typed_path)
+    quarantined_rows(raw, spec).write.parquet(quarantine_path)
     spark = raw.sparkSession
     return IngestResult(
         typed_path,

@@ -51,10 +51,10 @@ def forecast_metrics_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select("restaurant_id", "model", "l.*").write.mode("overwrite").parquet(
+        batch.select("restaurant_id", "model", "l.*").write.parquet(
             batch_dir(f"{out_dir}/pairs", batch_id)
         )
-        forecast_metrics_result(spark, out_dir, table, id_col, target).write.mode("overwrite").parquet(
+        forecast_metrics_result(spark, out_dir, table, id_col, target).write.parquet(
             batch_dir(f"{out_dir}/metrics", batch_id)
         )
 
@@ -74,7 +74,7 @@ def daily_counts_stream(
     folder: str,
     glob: str,
     out_dir: str,
-    lateness: str = "5 days",
+    lateness: str = "7 days",
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Per scoring day and model: distinct forecasts, distinct restaurants and mean
@@ -96,18 +96,18 @@ def daily_counts_stream(
             "forecast_id", "restaurant_id", "model", "prediction", F.to_date("scored_at").alias("day")
         ).persist()
         try:
-            rows.write.mode("overwrite").partitionBy("day").parquet(batch_dir(f"{out_dir}/rows", batch_id))
+            rows.write.partitionBy("day").parquet(batch_dir(f"{out_dir}/rows", batch_id))
             # The days of one micro-batch: a handful, bounded by the lateness window.
             days = [r["day"] for r in rows.select("day").distinct().collect()]
             if not days:
                 return
-            stored = spark.read.parquet(f"{out_dir}/rows").where(F.col("day").isin(days))
+            stored = read_parts(spark, f"{out_dir}/rows", "day date").where(F.col("day").isin(days))
             daily = stored.groupBy("day", "model").agg(
                 F.count_distinct("forecast_id").alias("n_forecasts"),
                 F.count_distinct("restaurant_id").alias("n_restaurants"),
                 F.avg("prediction").alias("avg_prediction"),
             )
-            daily.write.mode("overwrite").parquet(batch_dir(f"{out_dir}/daily", batch_id))
+            daily.write.parquet(batch_dir(f"{out_dir}/daily", batch_id))
         finally:
             rows.unpersist()
 
