@@ -54,11 +54,21 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str):
     )
 
 
-def _fitted_all(spark: SparkSession, data_dir: str) -> dict:
-    # The four fits are independent Spark jobs; running them side by side keeps the
-    # cluster busy while a single learner is in a narrow phase.
+def fit_holdout_models(spark: SparkSession, data_dir: str, reuse_saved: bool = True) -> dict:
+    """The four holdout models, fitted side by side.
+
+    The fits are independent Spark jobs; submitting them together keeps the cluster busy
+    while one learner is in a narrow phase (a boosting round, a driver-side solve).
+    With ``reuse_saved=False`` every model is fitted afresh and not saved.
+    """
+
+    def one(name):
+        if reuse_saved:
+            return fitted_model(spark, data_dir, name)
+        return mo.fit(_prepared_training(spark, data_dir), RESTAURANTS, _learner(name))
+
     with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
-        futures = {n: pool.submit(fitted_model, spark, data_dir, n) for n in MODEL_ORDER}
+        futures = {n: pool.submit(one, n) for n in MODEL_ORDER}
         return {n: f.result() for n, f in futures.items()}
 
 
@@ -126,7 +136,7 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the four regressors on the training rows, score the test rows and rank them."""
-    models = _fitted_all(spark, data_dir)
+    models = fit_holdout_models(spark, data_dir)
     scored = [
         _scored_test(models[n], spark, data_dir).select(F.lit(n).alias("model"), TARGET, "prediction")
         for n in MODEL_ORDER
@@ -156,7 +166,13 @@ def _tuned(spark: SparkSession, data_dir: str, folds: int, depths, rounds) -> Cr
         "tuned_gbt_cv",
         params,
         lambda: cross_validate(
-            _prepared_training(spark, data_dir), RESTAURANTS, reg, [p for *_x, p in points], folds=folds, fold_salt=7
+            _prepared_training(spark, data_dir),
+            RESTAURANTS,
+            reg,
+            [p for *_x, p in points],
+            folds=folds,
+            fold_salt=7,
+            parallelism=len(points),
         ),
         loader=CrossValidatorModel.load,
     )

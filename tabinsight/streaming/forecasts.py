@@ -5,25 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.operators import evaluation as ev
 from tabinsight.operators.forecasts import actuals
 from tabinsight.sources.tables import FORECASTS_SCHEMA
 from tabinsight.streaming.restaurants import read_parts
 from tabinsight.streaming.runner import batch_dir, file_stream, run_available
 
-_PAIRS_SCHEMA = "restaurant_id bigint, model string, scored_at timestamp_ntz, forecast_id bigint, prediction double, batch_id int"
-
-
-def current_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest prediction per (restaurant, model) over all micro-batches so far."""
-    p = read_parts(spark, f"{out_dir}/pairs", _PAIRS_SCHEMA)
-    last = p.groupBy("restaurant_id", "model").agg(F.max(F.struct("scored_at", "forecast_id", "prediction")).alias("l"))
-    return last.select("restaurant_id", "model", F.col("l.prediction").alias("prediction"))
-
-
-def forecast_metrics_result(spark: SparkSession, out_dir: str, table: DataFrame, id_col: str, target: str) -> DataFrame:
-    pairs = current_pairs(spark, out_dir).join(actuals(table, id_col, target), id_col)
-    return ev.regression_metrics(pairs, target, by=["model"])
+_DELTA_SCHEMA = "restaurant_id long, model string, prediction double, sign int"
+_PAIR_STATE = "scored_ns long, forecast_id long, prediction double"
+
+
+def _latest_with_retractions(key, batches, state):
+    """Per (restaurant, model): keep the latest (scored_at, forecast_id) seen, and when a
+    newer prediction arrives emit the old one with sign -1 and the new one with +1."""
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ns = pdf["scored_at"].astype("int64")
+        order = pd.DataFrame({"ns": ns, "fid": pdf["forecast_id"], "p": pdf["prediction"]})
+        top = order.sort_values(["ns", "fid"]).iloc[-1]
+        cand = (int(top.ns), int(top.fid), float(top.p))
+        if best is None or cand[:2] > best[:2]:
+            best = cand
+    rid, model = key
+    out = []
+    old = state.get if state.exists else None
+    if best is not None and (old is None or best[:2] > (old[0], old[1])):
+        if old is not None:
+            out.append((rid, model, old[2], -1))
+        out.append((rid, model, best[2], 1))
+        state.update(best)
+    yield pd.DataFrame(out, columns=["restaurant_id", "model", "prediction", "sign"])
 
 
 def forecast_metrics_stream(
@@ -38,27 +52,57 @@ def forecast_metrics_stream(
 ) -> None:
     """Keep per-model RMSE, MAE and R-squared current as forecast rows arrive.
 
-    The state store keeps the latest (scored_at, forecast_id, prediction) of each pair,
-    so late rows of any age and re-scorings replace older values, and redelivered copies
-    change nothing.  Each micro-batch appends the pairs it changed and writes the
-    metrics over all current pairs to ``out_dir/metrics``.
+    A stateful step keeps the latest (scored_at, forecast_id, prediction) of each pair:
+    late rows of any age and re-scorings replace an older value (the old value is
+    retracted), and redelivered copies change nothing.  The signed changes, joined to
+    the actual revenue, feed a streaming sum per model of n, sum(e^2), sum(|e|),
+    sum(y) and sum(y^2), so each micro-batch costs work in proportion to its own rows.
+    Each micro-batch writes the metrics of the models it changed to ``out_dir/sums``.
     """
     src = file_stream(spark, folder, FORECASTS_SCHEMA, glob, max_files_per_trigger).where(
         F.col("prediction").isNotNull()
     )
-    latest = src.groupBy("restaurant_id", "model").agg(
-        F.max(F.struct("scored_at", "forecast_id", "prediction")).alias("l")
+    deltas = src.groupBy(id_col, "model").applyInPandasWithState(
+        _latest_with_retractions, _DELTA_SCHEMA, _PAIR_STATE, "append", "NoTimeout"
+    )
+    y = actuals(table, id_col, target).select(id_col, F.col(target).alias("_y"))
+    e = F.col("_y") - F.col("prediction")
+    sign = F.col("sign")
+    sums = (
+        deltas.join(y, id_col)
+        .groupBy("model")
+        .agg(
+            F.sum(sign).alias("n"),
+            F.sum(sign * e * e).alias("see"),
+            F.sum(sign * F.abs(e)).alias("sae"),
+            F.sum(sign * F.col("_y")).alias("sy"),
+            F.sum(sign * F.col("_y") * F.col("_y")).alias("syy"),
+        )
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select("restaurant_id", "model", "l.*").write.parquet(
-            batch_dir(f"{out_dir}/pairs", batch_id)
-        )
-        forecast_metrics_result(spark, out_dir, table, id_col, target).write.parquet(
-            batch_dir(f"{out_dir}/metrics", batch_id)
-        )
+        batch.write.parquet(batch_dir(f"{out_dir}/sums", batch_id))
+
+    run_available(sums.writeStream.outputMode("update").foreachBatch(process), f"{out_dir}/_checkpoint")
 
-    run_available(latest.writeStream.outputMode("update").foreachBatch(process), f"{out_dir}/_checkpoint")
+
+def forecast_metrics_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current metrics per model: the running sums from the latest micro-batch that
+    changed the model."""
+    s = read_parts(
+        spark, f"{out_dir}/sums", "model string, n bigint, see double, sae double, sy double, syy double, batch_id int"
+    )
+    last = s.groupBy("model").agg(F.max_by(F.struct("n", "see", "sae", "sy", "syy"), "batch_id").alias("v"))
+    n = F.col("v.n")
+    var = F.col("v.syy") / n - (F.col("v.sy") / n) * (F.col("v.sy") / n)
+    mse = F.col("v.see") / n
+    return last.where(n > 0).select(
+        "model",
+        n.cast("bigint").alias("n_scored"),
+        F.sqrt(F.greatest(mse, F.lit(0.0))).alias("rmse"),
+        (F.col("v.sae") / n).alias("mae"),
+        F.when(var > 0, 1 - mse / var).alias("r2"),
+    )
 
 
 def utc_instant(c: str):

@@ -132,10 +132,12 @@ def test_forecast_streams_match_batch_with_late_rows(spark, mid_dir, landing):
     log = spark.read.schema(FORECASTS_SCHEMA).parquet(*parts)
     pairs = fc.evaluated_pairs(log, table, "restaurant_id", "revenue")
     want = ev.regression_metrics(pairs, "revenue", by=["model"])
-    got = {r.model: r for r in sf.forecast_metrics_result(spark, out, table, "restaurant_id", "revenue").collect()}
+    got = {r.model: r for r in sf.forecast_metrics_result(spark, out).collect()}
     for r in want.collect():
         assert got[r.model].n_scored == r.n_scored
-        assert got[r.model].rmse == pytest.approx(r.rmse)
+        assert got[r.model].rmse == pytest.approx(r.rmse, rel=1e-9)
+        assert got[r.model].mae == pytest.approx(r.mae, rel=1e-9)
+        assert got[r.model].r2 == pytest.approx(r.r2, rel=1e-6)
     daily = log.dropDuplicates().groupBy(F.to_date("scored_at").alias("day"), "model").agg(
         F.countDistinct("forecast_id").alias("n_forecasts"),
         F.countDistinct("restaurant_id").alias("n_restaurants"),
