@@ -23,12 +23,20 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = VECTOR_COL) -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
-def fit_kmeans(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4,
-               vec_col: str = VECTOR_COL) -> KMeansModel:
-    """K-means (k-means|| start, Euclidean distance) on a vector column."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec_col, predictionCol="_raw_cluster").fit(
-        vectors
-    )
+def fit_kmeans(
+    vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4, vec_col: str = VECTOR_COL
+) -> KMeansModel:
+    """K-means (k-means|| start, Euclidean distance) on a vector column.
+
+    The vectors are cached for the iterations of the fit and released afterwards.
+    """
+    cached = vectors.persist()
+    try:
+        return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec_col, predictionCol="_raw_cluster").fit(
+            cached
+        )
+    finally:
+        cached.unpersist()
 
 
 def stable_cluster(model: KMeansModel, vectors: DataFrame, vec_col: str = VECTOR_COL) -> Column:

@@ -7,6 +7,10 @@ many sorted partitions; each row's position is its offset inside its partition p
 the row counts of the partitions before it (a table with one row per partition),
 minus the position where its group starts (a table with one row per
 (partition, group) segment).
+
+The sorted data is read twice (for the per-partition counts and for the offsets);
+Spark plans both reads on one range shuffle (a reused exchange), so both see the same
+partitions.
 """
 
 from __future__ import annotations

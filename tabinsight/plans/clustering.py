@@ -51,7 +51,7 @@ def _clustered(spark: SparkSession, data_dir: str, require_target: bool, k: int
         data_dir,
         "kmeans_top20",
         f"k={k};seed=42;target={require_target}",
-        lambda: cl.fit_kmeans(vectors.persist(), k),
+        lambda: cl.fit_kmeans(vectors, k),
         loader=KMeansModel.load,
     )
     return cl.assign_clusters(model, vectors), chosen
@@ -119,7 +119,7 @@ def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     """Ten k-means clusters of the embedding vectors, on raw values."""
     vec = _valid_embeddings(spark, data_dir).withColumn(cl.VECTOR_COL, array_to_vector("embedding"))
     model = load_or_fit(
-        spark, data_dir, "kmeans_embeddings", f"k={k};seed=42", lambda: cl.fit_kmeans(vec.persist(), k),
+        spark, data_dir, "kmeans_embeddings", f"k={k};seed=42", lambda: cl.fit_kmeans(vec, k),
         loader=KMeansModel.load,
     )
     return cl.assign_clusters(model, vec).select("vec_id", "cluster")
