@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabinsight.functions.numeric import round_measure
 from tabinsight.operators import clustering as cl
 from tabinsight.operators.correlation import ranked_features
+from tabinsight.plans.correlation import top_features_sql
 from tabinsight.operators.features import standardize
 from tabinsight.plans.model_store import load_or_fit
 from tabinsight.plans.tables import embeddings, restaurants
@@ -139,3 +140,15 @@ def embedding_pca(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(shares[0]).alias("share1"),
         F.lit(shares[1]).alias("share2"),
     )
+
+
+# Rows used are those whose 20 chosen features are all present and not NaN; copies of a
+# restaurant are identical, so validity is decided per restaurant_id.
+STANDARDIZE_FEATURES_SQL = f"""
+{top_features_sql(N_CHOSEN)},
+c AS (SELECT u.restaurant_id, u.feature, u.x FROM u JOIN top USING (feature)),
+ok AS (SELECT restaurant_id FROM c GROUP BY restaurant_id HAVING count(x) = count(*)),
+v AS (SELECT c.* FROM c JOIN ok USING (restaurant_id)),
+m AS (SELECT feature, avg(x) AS mu, stddev_samp(x) AS sd FROM v GROUP BY feature)
+SELECT restaurant_id, feature, CASE WHEN sd > 0 THEN (x - mu) / sd ELSE 0.0 END AS z FROM v JOIN m USING (feature)
+"""

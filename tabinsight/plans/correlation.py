@@ -62,3 +62,18 @@ TOP_CORRELATIONS_SQL = (
 SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, position) AS INTEGER) AS rank, feature, r, abs(r) AS abs_r
 FROM r ORDER BY rank LIMIT 20"""
 )
+
+
+def top_features_sql(k: int) -> str:
+    """DuckDB CTEs ``u`` (long form: restaurant_id, y, feature, x, per stored row) and
+    ``top`` (the k strongest features with their rank)."""
+    cols = ", ".join(FEATURES)
+    return f"""WITH s AS (SELECT restaurant_id, CASE WHEN lower(CAST(revenue AS VARCHAR)) <> 'nan' THEN revenue END AS y,
+                  COLUMNS('^x[0-9]+$')::DOUBLE FROM (SELECT restaurant_id, revenue, {cols} FROM restaurants)),
+u AS (SELECT restaurant_id, y, feature, CASE WHEN lower(CAST(x AS VARCHAR)) <> 'nan' THEN x END AS x
+      FROM s UNPIVOT INCLUDE NULLS (x FOR feature IN ({cols}))),
+g AS (SELECT feature, CAST(substr(feature, 2) AS INTEGER) AS position, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx,
+             regr_syy(y, x) AS syy FROM u GROUP BY feature),
+r AS (SELECT feature, position, CASE WHEN sxx * syy > 0 THEN sxy / sqrt(sxx * syy) END AS r FROM g),
+top AS (SELECT feature, position, row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, position) AS rk FROM r
+        QUALIFY rk <= {k})"""

@@ -4,7 +4,7 @@ Jobs that explain or reuse a model (importances, coefficients, scoring of new ro
 load the model fitted by the training job instead of fitting it again.  The key is a
 digest of the input files and the parameters, so new data or new settings always lead
 to a new fit.  Each fit is saved to a new folder and recorded in an append-only
-registry table; nothing saved earlier is ever overwritten.
+registry (one new folder per entry); nothing saved earlier is ever overwritten.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def model_key(data_dir: str, name: str, params: str) -> str:
 
 
 def _registry(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/models/registry"
+    return f"{work_dir(spark)}/models/entries"
 
 
 def registered_path(spark: SparkSession, key: str) -> str | None:
@@ -73,9 +73,10 @@ def load_or_fit(
         model = fit()
         path = fresh_dir(f"{work_dir(spark)}/models/{key}")
         model.write().save(path)
+        # One new folder per entry: concurrent fits never share an output commit.
         spark.createDataFrame(
             [(key, path, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))],
             "key string, path string, saved_at timestamp_ntz",
-        ).write.mode("append").parquet(_registry(spark))
+        ).write.parquet(fresh_dir(_registry(spark)))
     _loaded[key] = model
     return model

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.operators import profile as p
 from tabinsight.operators.correlation import ranked_features
+from tabinsight.plans.correlation import top_features_sql
 from tabinsight.functions.hashing import hash_rank_key
 from tabinsight.operators.ranking import join_keys
 from tabinsight.plans.tables import OPEN_DATE_SQL, restaurants, with_date_features
@@ -257,3 +258,18 @@ SELECT restaurant_id, open_text, od AS open_date, CAST(year(od) AS INTEGER) AS o
        CAST(month(od) AS INTEGER) AS open_month, CAST(DATE '2022-12-31' - od AS INTEGER) AS days_open,
        od IS NOT NULL AS date_valid FROM d
 """
+
+SCATTER_SAMPLE_SQL = f"""
+{top_features_sql(6)},
+ids AS (SELECT DISTINCT restaurant_id FROM restaurants WHERE revenue IS NOT NULL
+        ORDER BY CAST('0x' || substr(md5('42:' || CAST(restaurant_id AS VARCHAR)), 1, 8) AS BIGINT), restaurant_id
+        LIMIT 2000),
+one AS (SELECT DISTINCT ON (restaurant_id) restaurant_id, revenue, open_date FROM restaurants
+        WHERE restaurant_id IN (SELECT restaurant_id FROM ids)),
+f AS (SELECT DISTINCT u.restaurant_id, u.feature, u.x FROM u JOIN top USING (feature)
+      WHERE u.restaurant_id IN (SELECT restaurant_id FROM ids))
+SELECT one.restaurant_id, 'days_open' AS feature, CAST(DATE '2022-12-31' - {OPEN_DATE_SQL} AS DOUBLE) AS x, one.revenue AS y
+FROM one
+UNION ALL
+SELECT f.restaurant_id, f.feature, f.x, one.revenue FROM f JOIN one USING (restaurant_id)
+"""

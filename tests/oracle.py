@@ -41,7 +41,20 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{v:.6e}") for v in row)
+    """Sort key: nulls first, integers exactly, floats to 6 significant digits."""
+
+    def k(v):
+        if v is None:
+            return (0, 0, "")
+        if isinstance(v, bool):
+            return (1, int(v), "")
+        if isinstance(v, int):
+            return (1, v, "")
+        if isinstance(v, float):
+            return (1, float(f"{v:.6e}"), "")
+        return (2, 0, str(v))
+
+    return tuple(k(v) for v in row)
 
 
 def rows_of(pdf: pd.DataFrame, cols) -> list[tuple]:
