@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabinsight.functions.numeric import clean_number
 from tabinsight.operators.ranking import rank_rows
 from tabinsight.operators.segments import long_keys
 from tabinsight.spec import TableSpec

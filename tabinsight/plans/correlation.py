@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.functions.numeric import clean_number
 from tabinsight.operators import correlation as c
 from tabinsight.plans.tables import restaurants
 from tabinsight.spec import RESTAURANTS

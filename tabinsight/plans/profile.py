@@ -15,8 +15,10 @@ from tabinsight.spec import RESTAURANTS
 
 TARGET = RESTAURANTS.target
 PROFILED = (TARGET, *RESTAURANTS.numerics)
-# Rank tolerance of approximate quantiles: n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10000
+# Sketch accuracy of approximate quantiles.  Answers must lie within n/10000 ranks;
+# merged partial sketches can drift to about twice their nominal n/accuracy error, so
+# the sketches are kept five times finer than the tolerance.
+QUANTILE_ACCURACY = 50000
 
 
 def date_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

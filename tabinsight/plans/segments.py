@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabinsight.operators import segments as s
 from tabinsight.plans.tables import restaurants, with_date_features
