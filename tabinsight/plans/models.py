@@ -47,11 +47,17 @@ def _prepared_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(spark, data_dir).repartition(n, RESTAURANTS.id_col).sortWithinPartitions(RESTAURANTS.id_col)
 
 
-def fitted_model(spark: SparkSession, data_dir: str, name: str):
-    """The named holdout model fitted on the training rows (loaded when already saved)."""
-    return load_or_fit(
-        spark, data_dir, name, "v1", lambda: mo.fit(_prepared_training(spark, data_dir), RESTAURANTS, _learner(name))
-    )
+def fitted_model(spark: SparkSession, data_dir: str, name: str, train: DataFrame | None = None):
+    """The named holdout model fitted on the training rows (loaded when already saved).
+
+    ``train`` may pass the prepared training rows when several models share them.
+    """
+
+    def fit():
+        rows = train if train is not None else _prepared_training(spark, data_dir)
+        return mo.fit(rows, RESTAURANTS, _learner(name))
+
+    return load_or_fit(spark, data_dir, name, "v1", fit)
 
 
 def fit_holdout_models(spark: SparkSession, data_dir: str, reuse_saved: bool = True) -> dict:
@@ -62,14 +68,20 @@ def fit_holdout_models(spark: SparkSession, data_dir: str, reuse_saved: bool = T
     With ``reuse_saved=False`` every model is fitted afresh and not saved.
     """
 
+    # The prepared training rows are cached once for all four fits, then released.
+    train = _prepared_training(spark, data_dir).persist()
+
     def one(name):
         if reuse_saved:
-            return fitted_model(spark, data_dir, name)
-        return mo.fit(_prepared_training(spark, data_dir), RESTAURANTS, _learner(name))
-
-    with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
-        futures = {n: pool.submit(one, n) for n in MODEL_ORDER}
-        return {n: f.result() for n, f in futures.items()}
+            return fitted_model(spark, data_dir, name, train)
+        return mo.fit(train, RESTAURANTS, _learner(name))
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
+            futures = {n: pool.submit(one, n) for n in MODEL_ORDER}
+            return {n: f.result() for n, f in futures.items()}
+    finally:
+        train.unpersist()
 
 
 def _scored_test(model, spark: SparkSession, data_dir: str) -> DataFrame:

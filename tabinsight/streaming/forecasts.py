@@ -14,32 +14,6 @@ _DELTA_SCHEMA = "restaurant_id long, model string, prediction double, sign int"
 _PAIR_STATE = "scored_ns long, forecast_id long, prediction double"
 
 
-def _latest_with_retractions(key, batches, state):
-    """Per (restaurant, model): keep the latest (scored_at, forecast_id) seen, and when a
-    newer prediction arrives emit the old one with sign -1 and the new one with +1."""
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ns = pdf["scored_at"].astype("int64")
-        order = pd.DataFrame({"ns": ns, "fid": pdf["forecast_id"], "p": pdf["prediction"]})
-        top = order.sort_values(["ns", "fid"]).iloc[-1]
-        cand = (int(top.ns), int(top.fid), float(top.p))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    rid, model = key
-    out = []
-    old = state.get if state.exists else None
-    if best is not None and (old is None or best[:2] > (old[0], old[1])):
-        if old is not None:
-            out.append((rid, model, old[2], -1))
-        out.append((rid, model, best[2], 1))
-        state.update(best)
-    yield pd.DataFrame(out, columns=["restaurant_id", "model", "prediction", "sign"])
-
-
 def forecast_metrics_stream(
     spark: SparkSession,
     folder: str,
@@ -59,11 +33,37 @@ def forecast_metrics_stream(
     sum(y) and sum(y^2), so each micro-batch costs work in proportion to its own rows.
     Each micro-batch writes the metrics of the models it changed to ``out_dir/sums``.
     """
+    # Defined here so that it is shipped to the executors by value.
+    def latest_with_retractions(key, batches, state):
+        """Per (restaurant, model): keep the latest (scored_at, forecast_id) seen, and when a
+        newer prediction arrives emit the old one with sign -1 and the new one with +1."""
+        import pandas as pd
+
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ns = pdf["scored_at"].astype("int64")
+            order = pd.DataFrame({"ns": ns, "fid": pdf["forecast_id"], "p": pdf["prediction"]})
+            top = order.sort_values(["ns", "fid"]).iloc[-1]
+            cand = (int(top.ns), int(top.fid), float(top.p))
+            if best is None or cand[:2] > best[:2]:
+                best = cand
+        rid, model = key
+        out = []
+        old = state.get if state.exists else None
+        if best is not None and (old is None or best[:2] > (old[0], old[1])):
+            if old is not None:
+                out.append((rid, model, old[2], -1))
+            out.append((rid, model, best[2], 1))
+            state.update(best)
+        yield pd.DataFrame(out, columns=["restaurant_id", "model", "prediction", "sign"])
+
     src = file_stream(spark, folder, FORECASTS_SCHEMA, glob, max_files_per_trigger).where(
         F.col("prediction").isNotNull()
     )
     deltas = src.groupBy(id_col, "model").applyInPandasWithState(
-        _latest_with_retractions, _DELTA_SCHEMA, _PAIR_STATE, "append", "NoTimeout"
+        latest_with_retractions, _DELTA_SCHEMA, _PAIR_STATE, "append", "NoTimeout"
     )
     y = actuals(table, id_col, target).select(id_col, F.col(target).alias("_y"))
     e = F.col("_y") - F.col("prediction")
