@@ -20,7 +20,7 @@ from tabinsight.operators import models as mo
 from tabinsight.operators.tuning import cross_validate
 from tabinsight.plans.features import model_frame, test_rows, training_rows, valid_row
 from tabinsight.plans.model_store import load_or_fit
-from tabinsight.plans.tables import openings, restaurants
+from tabinsight.plans.tables import openings, restaurants, with_date_features
 from tabinsight.session import fresh_dir, work_dir
 from tabinsight.spec import OPENINGS, RESTAURANTS
 
@@ -135,14 +135,15 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = fitted_model(spark, data_dir, "linear_regression")
     raw = restaurants(spark, data_dir)
-    scored = mo.score(m, model_frame(raw)).select(*[F.col(c) for c in raw.columns if c != "open_date"], "prediction")
+    dated = with_date_features(raw)
+    stored = [F.col("open_text").alias(c) if c == RESTAURANTS.date_col else F.col(c) for c in raw.columns]
+    scored = mo.score(m, dated).select(*stored, "prediction")
     base = fresh_dir(f"{work_dir(spark)}/scored_restaurants")
     scored.write.parquet(f"{base}/rows")
     out = spark.read.parquet(f"{base}/rows")
-    skipped = raw.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(out.agg(F.count(F.lit(1)).alias("n_scored")))
-    skipped.select((F.col("n_rows") - F.col("n_scored")).alias("n_skipped")).write.parquet(
-        f"{base}/n_skipped"
-    )
+    # Stored rows count +1 and scored rows -1; the sum is the number left out.
+    tally = raw.select(F.lit(1).alias("d")).unionByName(out.select(F.lit(-1).alias("d")))
+    tally.agg(F.sum("d").cast("bigint").alias("n_skipped")).write.parquet(f"{base}/n_skipped")
     return out.select("restaurant_id", TARGET, "prediction")
 
 
