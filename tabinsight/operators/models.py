@@ -86,3 +86,17 @@ def learner(model: PipelineModel):
 def indexer(model: PipelineModel):
     """The fitted label indexer at the start of a pipeline."""
     return model.stages[0]
+
+
+def train_and_evaluate(regressor, train: DataFrame, test: DataFrame, spec: TableSpec):
+    """Fit the encoding and ``regressor`` on ``train``, score the labelled rows of ``test``
+    and measure them.
+
+    Returns (fitted pipeline, scored test rows, one-row metrics with n_scored, rmse, mae
+    and r2).  Test rows with an invalid feature are not scored; n_scored says how many were.
+    """
+    from tabinsight.operators.evaluation import regression_metrics
+
+    model = fit(train, spec, regressor)
+    scored = score(model, test.where(test[spec.target].isNotNull()))
+    return model, scored, regression_metrics(scored, spec.target)

@@ -107,3 +107,17 @@ def test_scoring_is_row_wise_and_skips_invalid_rows(spark, small):
         pf.valid_row(with_target=False) & F.col("open_date").isNotNull()
     )
     assert a.count() == valid.count()
+
+
+def test_train_and_evaluate_matches_the_evaluator(spark, small):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    train = pf.training_rows(spark, small)
+    test = pf.test_rows(spark, small)
+    model, scored, metrics = mo.train_and_evaluate(mo.linear_regressor("revenue"), train, test, pm.RESTAURANTS)
+    m = metrics.first()
+    assert m.n_scored == scored.count() > 0
+    ev = RegressionEvaluator(labelCol="revenue", predictionCol="prediction")
+    assert m.rmse == pytest.approx(ev.setMetricName("rmse").evaluate(scored), rel=1e-9)
+    assert m.mae == pytest.approx(ev.setMetricName("mae").evaluate(scored), rel=1e-9)
+    assert m.r2 == pytest.approx(ev.setMetricName("r2").evaluate(scored), rel=1e-9)
