@@ -48,7 +48,7 @@ def _pairs_sql() -> str:
            FROM (SELECT revenue, {cols} FROM restaurants)),
 u AS (SELECT y, feature, CASE WHEN NOT isnan(x) THEN x END AS x
       FROM (SELECT * EXCLUDE (revenue) FROM s) UNPIVOT INCLUDE NULLS (x FOR feature IN ({cols}))),
-g AS (SELECT feature, CAST(substr(feature, 2) AS INTEGER) AS position, regr_count(y, x) AS n_pairs,
+g AS (SELECT feature, CAST(substr(feature, 2) AS INTEGER) AS position, CAST(regr_count(y, x) AS BIGINT) AS n_pairs,
              regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy FROM u GROUP BY feature),
 r AS (SELECT position, feature, n_pairs, CASE WHEN sxx * syy > 0 THEN sxy / sqrt(sxx * syy) END AS r FROM g)"""
 

@@ -223,7 +223,7 @@ WITH s AS (SELECT COLUMNS(*)::DOUBLE FROM (SELECT {_PROFILED_LIST} FROM restaura
 u AS (SELECT column_name, v FROM s UNPIVOT (v FOR column_name IN ({_PROFILED_LIST})) WHERE NOT isnan(v)),
 r AS (SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY v) AS rk,
              count(*) OVER (PARTITION BY column_name) AS n FROM u),
-p AS (SELECT unnest([0.25, 0.5, 0.75]) AS p)
+p AS (SELECT CAST(unnest([0.25, 0.5, 0.75]) AS DOUBLE) AS p)
 SELECT r.column_name, p.p, r.v AS value, r.n FROM r JOIN p ON r.rk = CAST(ceil(p.p * r.n) AS BIGINT)
 """
 

@@ -57,7 +57,8 @@ def forecast_metrics_stream(
                 out.append((rid, model, old[2], -1))
             out.append((rid, model, best[2], 1))
             state.update(best)
-        yield pd.DataFrame(out, columns=["restaurant_id", "model", "prediction", "sign"])
+        if out:
+            yield pd.DataFrame(out, columns=["restaurant_id", "model", "prediction", "sign"])
 
     src = file_stream(spark, folder, FORECASTS_SCHEMA, glob, max_files_per_trigger).where(
         F.col("prediction").isNotNull()
