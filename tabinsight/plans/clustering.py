@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import round_measure
 from tabinsight.operators import clustering as cl
-from tabinsight.operators.correlation import ranked_features
-from tabinsight.plans.correlation import top_features_sql
+from tabinsight.plans.correlation import strongest_features, top_features_sql
 from tabinsight.operators.features import standardize
 from tabinsight.plans.model_store import load_or_fit
 from tabinsight.plans.tables import embeddings, restaurants
@@ -24,7 +23,7 @@ EMBED_DIM = 64
 
 
 def chosen_features(spark: SparkSession, data_dir: str, k: int = N_CHOSEN) -> list[str]:
-    return [r.feature for r in ranked_features(restaurants(spark, data_dir), TARGET, RESTAURANTS.numerics, k)]
+    return strongest_features(spark, data_dir, k)
 
 
 def standardized_rows(spark: SparkSession, data_dir: str, require_target: bool = False):

@@ -7,12 +7,28 @@ from pyspark.sql import functions as F
 
 from tabinsight.operators import correlation as c
 from tabinsight.plans.tables import restaurants
+from tabinsight.session import input_fingerprint
+from tabinsight.sources.tables import table_path
 from tabinsight.spec import RESTAURANTS
 
 TARGET = RESTAURANTS.target
 FEATURES = RESTAURANTS.numerics
 
 
+_ranking: dict[str, list[str]] = {}
+
+
+def strongest_features(spark: SparkSession, data_dir: str, k: int) -> list[str]:
+    """The k features most correlated with revenue (|r| descending, nulls last, ties by
+    column number).  The full ranking (200 names) is computed once per input file and
+    kept for the session, since several jobs choose their columns from it."""
+    key = input_fingerprint(table_path(data_dir, "restaurants"))
+    if key not in _ranking:
+        rows = c.ranked_features(restaurants(spark, data_dir), TARGET, FEATURES, len(FEATURES))
+        _ranking[key] = [r.feature for r in rows]
+    return _ranking[key][:k]
+
+
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each of the 200 features with revenue over complete pairs, one scan."""
     return c.target_correlations(restaurants(spark, data_dir), TARGET, FEATURES)
@@ -25,15 +41,14 @@ def top_correlations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 def correlation_matrix(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Pairwise Pearson matrix of revenue and its k strongest features, long form."""
-    df = restaurants(spark, data_dir)
-    top = [r.feature for r in c.ranked_features(df, TARGET, FEATURES, k)]
-    return c.correlation_matrix(df, [TARGET, *top])
+    top = strongest_features(spark, data_dir, k)
+    return c.correlation_matrix(restaurants(spark, data_dir), [TARGET, *top])
 
 
 def select_top_features(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Per stored row: revenue and the values of the k strongest features in rank order."""
     df = restaurants(spark, data_dir)
-    top = [r.feature for r in c.ranked_features(df, TARGET, FEATURES, k)]
+    top = strongest_features(spark, data_dir, k)
     return df.select(
         "restaurant_id",
         TARGET,

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabinsight.operators import profile as p
-from tabinsight.operators.correlation import ranked_features
-from tabinsight.plans.correlation import top_features_sql
+from tabinsight.plans.correlation import strongest_features, top_features_sql
 from tabinsight.functions.hashing import hash_rank_key
 from tabinsight.operators.ranking import join_keys
 from tabinsight.plans.tables import OPEN_DATE_SQL, restaurants, with_date_features
@@ -126,7 +125,7 @@ def scatter_sample(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFra
     """A reproducible bounded sample pairing revenue with days open and with the six
     features most correlated with it (long form, one row per restaurant and feature)."""
     raw = restaurants(spark, data_dir)
-    top6 = [r.feature for r in ranked_features(raw, TARGET, RESTAURANTS.numerics, 6)]
+    top6 = strongest_features(spark, data_dir, 6)
     df = with_date_features(raw.select("restaurant_id", TARGET, "open_date", *top6)).where(
         F.col(TARGET).isNotNull()
     )
