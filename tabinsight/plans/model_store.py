@@ -23,7 +23,7 @@ from tabinsight.sources.tables import table_path
 # Version of the fitting code; part of every key so older saved models are not reused.
 CODE_VERSION = "2"
 
-_loaded: dict[str, object] = {}
+_loaded: dict[tuple[str, str], object] = {}
 
 
 def model_key(data_dir: str, name: str, params: str) -> str:
@@ -60,8 +60,10 @@ def load_or_fit(
 ):
     """The saved model for (input, name, params), fitting, saving and registering it when absent."""
     key = model_key(data_dir, name, params)
-    if key in _loaded:
-        return _loaded[key]
+    # Loaded models belong to one Spark application; never hand them to another.
+    memo = (spark.sparkContext.applicationId, key)
+    if memo in _loaded:
+        return _loaded[memo]
     path = registered_path(spark, key)
     model = None
     if path:
@@ -78,5 +80,5 @@ def load_or_fit(
             [(key, path, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))],
             "key string, path string, saved_at timestamp_ntz",
         ).write.parquet(fresh_dir(_registry(spark)))
-    _loaded[key] = model
+    _loaded[memo] = model
     return model
