@@ -33,13 +33,18 @@ def latest_per_pair(forecasts: DataFrame, pair: Sequence[str] = PAIR) -> DataFra
     """(pair..., forecast_id, prediction, scored_at, n_versions) over rows with a
     prediction; n_versions counts the pair's distinct forecast ids."""
     f = forecasts.where(F.col("prediction").isNotNull()).withColumn("_key", recency_key())
-    agg = f.groupBy(*pair).agg(
+    # Rows equal in forecast_id are copies: one row per version first (this shuffle is
+    # keyed by the version, so a hot pair spreads over all tasks), then one per pair.
+    versions = f.groupBy(*pair, "forecast_id").agg(
+        F.max("_key").alias("_key"), F.max("prediction").alias("prediction"), F.max("scored_at").alias("scored_at")
+    )
+    agg = versions.groupBy(*pair).agg(
         F.max_by("forecast_id", "_key").alias("forecast_id"),
         F.max_by("prediction", "_key").alias("prediction"),
         F.max_by("scored_at", "_key").alias("scored_at"),
-        F.count_distinct("forecast_id").alias("n_versions"),
+        F.count(F.lit(1)).alias("n_versions"),
     )
-    return agg.select(*pair, "forecast_id", "prediction", "scored_at", F.col("n_versions").cast("bigint").alias("n_versions"))
+    return agg.select(*pair, "forecast_id", "prediction", "scored_at", "n_versions")
 
 
 def actuals(table: DataFrame, id_col: str, target: str, labels: Sequence[str] = ()) -> DataFrame:

@@ -98,14 +98,14 @@ def row_fingerprint(cols: Sequence[str]) -> Column:
 def duplicate_report(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Total, distinct (over all columns) and duplicate row counts, in one row."""
     cols = list(cols or df.columns)
-    out = df.select(row_fingerprint(cols).alias("_fp")).agg(
-        F.count(F.lit(1)).alias("total_rows"), F.count_distinct("_fp").alias("distinct_rows")
-    )
-    return out.select(
-        F.col("total_rows").cast("bigint"),
-        F.col("distinct_rows").cast("bigint"),
-        (F.col("total_rows") - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
+    # Copies meet in the group of their digest; the per-digest counts are combined
+    # map-side, so the shuffle carries one row per distinct row and task.
+    per_row = df.select(row_fingerprint(cols).alias("_fp")).groupBy("_fp").agg(F.count(F.lit(1)).alias("_c"))
+    out = per_row.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     )
+    return out.select("total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
 def quality_report(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
