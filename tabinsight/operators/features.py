@@ -101,6 +101,13 @@ def encoding_stages(spec: TableSpec, features_col: str = FEATURES_COL) -> list:
     return [indexer, encoder, assembler, NumericSlots()]
 
 
+def fit_preprocessing(train: DataFrame, spec: TableSpec):
+    """The encoding stages fitted on ``train`` (all training rows, labelled or not)."""
+    from pyspark.ml import Pipeline
+
+    return Pipeline(stages=encoding_stages(spec)).fit(train)
+
+
 def label_filter(label: str) -> SQLTransformer:
     """Pipeline stage keeping rows with a label; dropped again when scoring new rows."""
     return SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE `{label}` IS NOT NULL")

@@ -247,3 +247,19 @@ def histogram(
     return out
 
 
+
+
+def scatter_points(df: DataFrame, xs: Sequence[str], y: str, id_col: str, n: int = 2000, salt: int = 42) -> DataFrame:
+    """A reproducible bounded sample of (id, feature, x, y) points for scatter plots.
+
+    The n ids with a target that come first by a salted hash of the id (ties by id) are
+    kept, one row per id (copies of an id are identical).  The sample is a top-n, not
+    a sort of the table, and does not depend on partitioning.
+    """
+    from tabinsight.functions.hashing import hash_rank_key
+
+    one = df.where(F.col(y).isNotNull()).dropDuplicates([id_col])
+    sample = one.orderBy(hash_rank_key(id_col, salt), id_col).limit(n)
+    return long_values(sample, xs, keep=[id_col, y], value="x").select(
+        id_col, F.col("column_name").alias("feature"), "x", F.col(y).alias("y")
+    )

@@ -70,19 +70,25 @@ def segment_means(df: DataFrame, keys: Sequence[str], target: str, scale: int |
 
 
 def pivot_means(
-    df: DataFrame, index: str, columns: str, target: str, values: Sequence[str], scale: int | None = 2
+    df: DataFrame, index: str, columns: str, target: str, values: Sequence[str] | None = None, scale: int | None = 2
 ) -> DataFrame:
     """Matrix of mean target with one row per ``index`` label (null included) and one
-    column per listed ``columns`` label; absent pairs stay null.  Listing the labels
-    avoids the extra job Spark would run to discover them."""
-    return df.groupBy(index).pivot(columns, list(values)).agg(round_measure(F.avg(target), scale))
+    column per ``columns`` label; absent pairs stay null.  Listing the labels avoids the
+    extra job Spark runs to discover them (and bounds the width)."""
+    grouped = df.groupBy(index)
+    pivoted = grouped.pivot(columns, list(values)) if values is not None else grouped.pivot(columns)
+    return pivoted.agg(round_measure(F.avg(target), scale))
 
 
-def rank_groups(df: DataFrame, key: str, target: str) -> DataFrame:
+def rank_groups(df: DataFrame, key: str, target: str, descending: bool = True) -> DataFrame:
     """Labels of one key ranked by unrounded mean target descending (nulls last), then
-    label ascending (null first); every label gets a distinct rank."""
+    label ascending (null first); with ``descending=False`` ranked by label ascending.
+    Every label gets a distinct rank."""
     stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(target).alias("avg_revenue"))
-    order = [F.col("avg_revenue").desc_nulls_last(), F.col(key).asc_nulls_first()]
+    if descending:
+        order = [F.col("avg_revenue").desc_nulls_last(), F.col(key).asc_nulls_first()]
+    else:
+        order = [F.col(key).asc_nulls_first()]
     return rank_rows(stats, order)
 
 

@@ -80,16 +80,10 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_encoding(spark: SparkSession, data_dir: str):
     """Encoding stages fitted on all training rows (labelled or not)."""
-    from pyspark.ml import Pipeline
-
     from tabinsight.plans.model_store import load_or_fit
 
     return load_or_fit(
-        spark,
-        data_dir,
-        "encoding",
-        "v1",
-        lambda: Pipeline(stages=fe.encoding_stages(RESTAURANTS)).fit(training_rows(spark, data_dir)),
+        spark, data_dir, "encoding", "v1", lambda: fe.fit_preprocessing(training_rows(spark, data_dir), RESTAURANTS)
     )
 
 

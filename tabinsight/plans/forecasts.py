@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.functions.hashing import hash_rank_key
 from tabinsight.operators import evaluation as ev
 from tabinsight.operators import forecasts as fc
 from tabinsight.plans.tables import forecasts, restaurants
@@ -49,15 +48,7 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str, model: str = "tuned_
     """A reproducible sample of n (actual, predicted) pairs of one model, with the shared
     axis range over all of its pairs."""
     pairs = _pairs(spark, data_dir).where(F.col("model") == model)
-    rng = pairs.agg(
-        F.least(F.min(TARGET), F.min("prediction")).alias("axis_min"),
-        F.greatest(F.max(TARGET), F.max("prediction")).alias("axis_max"),
-    ).withColumn("_k", F.lit(0))
-    sample = pairs.orderBy(hash_rank_key("restaurant_id", 42), "restaurant_id").limit(n)
-    # ``rng`` is one row.
-    return sample.withColumn("_k", F.lit(0)).join(F.broadcast(rng), "_k").select(
-        "restaurant_id", F.col(TARGET).alias("actual"), F.col("prediction").alias("predicted"), "axis_min", "axis_max"
-    )
+    return ev.actual_vs_predicted(pairs, TARGET, "restaurant_id", n)
 
 
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tabinsight.operators import evaluation as ev
 from tabinsight.operators import explain as ex
 from tabinsight.operators import features as fe
 from tabinsight.operators import models as mo
-from tabinsight.operators.tuning import cross_validate
+from tabinsight.operators.tuning import cross_validate, tuned_holdout
 from tabinsight.plans.features import model_frame, test_rows, training_rows, valid_row
 from tabinsight.plans.model_store import load_or_fit
 from tabinsight.plans.tables import openings, restaurants, with_date_features
@@ -147,15 +147,19 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("restaurant_id", TARGET, "prediction")
 
 
-def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the four regressors on the training rows, score the test rows and rank them."""
+def _holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row metrics of the four holdout models, one row per model."""
     models = fit_holdout_models(spark, data_dir)
     scored = [
         _scored_test(models[n], spark, data_dir).select(F.lit(n).alias("model"), TARGET, "prediction")
         for n in MODEL_ORDER
     ]
-    metrics = ev.regression_metrics(reduce(DataFrame.unionByName, scored), TARGET, by=["model"])
-    board = ev.leaderboard(metrics, MODEL_ORDER)
+    return ev.regression_metrics(reduce(DataFrame.unionByName, scored), TARGET, by=["model"])
+
+
+def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the four regressors on the training rows, score the test rows and rank them."""
+    board = ev.leaderboard(_holdout_metrics(spark, data_dir), MODEL_ORDER)
     best = ev.best_by_rmse(board).select("model", F.lit(True).alias("is_best"))
     # ``best`` is one row.
     return board.join(F.broadcast(best), "model", "left").select(
@@ -209,7 +213,7 @@ def _tuning_rows(spark, data_dir, folds, depths, rounds, name_of) -> DataFrame:
     grid = spark.createDataFrame(
         rows, "grid_point string, max_depth int, rounds int, cv_rmse double, chosen boolean, rmse double, mae double, r2 double"
     )
-    refit = ev.regression_metrics(_scored_test(cvm.bestModel, spark, data_dir), TARGET).select(
+    refit = tuned_holdout(cvm, test_rows(spark, data_dir), TARGET).select(
         F.lit("refit").alias("grid_point"),
         F.lit(points[best][0]).cast("int").alias("max_depth"),
         F.lit(points[best][1]).cast("int").alias("rounds"),
@@ -236,17 +240,9 @@ def tune_boosted_trees_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four holdout models with the winner flagged, then the tuned model."""
-    board = train_compare_models(spark, data_dir).withColumn("position", ev.order_position("model", MODEL_ORDER))
-    tuned = ev.regression_metrics(_scored_test(tuned_model(spark, data_dir), spark, data_dir), TARGET).select(
-        F.lit(len(MODEL_ORDER) + 1).alias("position"),
-        F.lit(TUNED).alias("model"),
-        "n_scored",
-        "rmse",
-        "mae",
-        "r2",
-        F.lit(False).alias("is_best"),
-    )
-    return board.select("position", "model", "n_scored", "rmse", "mae", "r2", "is_best").unionByName(tuned)
+    cvm = _tuned(spark, data_dir, 3, (6, 8), (50,))
+    tuned = tuned_holdout(cvm, test_rows(spark, data_dir), TARGET)
+    return ev.model_report(_holdout_metrics(spark, data_dir), tuned, MODEL_ORDER, TUNED)
 
 
 def tuned_segment_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

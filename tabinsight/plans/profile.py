@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tabinsight.operators import profile as p
 from tabinsight.plans.correlation import strongest_features, top_features_sql
-from tabinsight.functions.hashing import hash_rank_key
 from tabinsight.operators.ranking import join_keys
 from tabinsight.plans.tables import OPEN_DATE_SQL, restaurants, with_date_features
 from tabinsight.spec import RESTAURANTS
@@ -126,16 +125,8 @@ def scatter_sample(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFra
     features most correlated with it (long form, one row per restaurant and feature)."""
     raw = restaurants(spark, data_dir)
     top6 = strongest_features(spark, data_dir, 6)
-    df = with_date_features(raw.select("restaurant_id", TARGET, "open_date", *top6)).where(
-        F.col(TARGET).isNotNull()
-    )
-    # Copies of a restaurant are identical, so one row per id is kept before sampling.
-    one = df.dropDuplicates(["restaurant_id"])
-    sample = one.orderBy(hash_rank_key("restaurant_id", 42), "restaurant_id").limit(n)
-    feats = ["days_open", *top6]
-    return p.long_values(sample, feats, keep=["restaurant_id", TARGET], value="x").select(
-        "restaurant_id", F.col("column_name").alias("feature"), "x", F.col(TARGET).alias("y")
-    )
+    df = with_date_features(raw.select("restaurant_id", TARGET, "open_date", *top6))
+    return p.scatter_points(df, ["days_open", *top6], TARGET, "restaurant_id", n)
 
 
 DESCRIBE_COLUMNS_SQL = f"""
