@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.operators import evaluation as ev
 from tabinsight.operators import forecasts as fc
-from tabinsight.plans.tables import forecasts, restaurants
+from tabinsight.plans.tables import forecasts, openings, restaurants
 from tabinsight.spec import FORECAST_MODEL_ORDER, RESTAURANTS
 
 TARGET = RESTAURANTS.target
@@ -78,6 +78,57 @@ def segment_predictions(spark: SparkSession, data_dir: str, model: str = "tuned_
     )
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: how many distinct labelled restaurants and new openings it has scored
+    (with a non-null prediction), and which share of each table that is.
+
+    A monitoring view: a model whose coverage drops stops being comparable on the
+    leaderboard.  Distinct ids come from grouping (map-side combined), and the per-model
+    counts are joined to the two table totals, which are single rows.
+    """
+    f = forecasts(spark, data_dir).where(F.col("prediction").isNotNull()).select("model", "restaurant_id")
+    known = restaurants(spark, data_dir).select("restaurant_id").distinct().withColumn("_known", F.lit(1))
+    new = openings(spark, data_dir).select("restaurant_id").distinct().withColumn("_new", F.lit(1))
+    pairs = f.distinct().join(known, "restaurant_id", "left").join(new, "restaurant_id", "left")
+    per_model = pairs.groupBy("model").agg(
+        F.count_if(F.col("_known") == 1).cast("bigint").alias("n_restaurants_scored"),
+        F.count_if(F.col("_new") == 1).cast("bigint").alias("n_openings_scored"),
+    )
+    totals = (
+        known.agg(F.count(F.lit(1)).alias("n_restaurants"))
+        .withColumn("_k", F.lit(0))
+        .join(new.agg(F.count(F.lit(1)).alias("n_openings")).withColumn("_k", F.lit(0)), "_k")
+    )
+    # ``totals`` is one row.
+    out = per_model.withColumn("_k", F.lit(0)).join(F.broadcast(totals), "_k")
+    return out.select(
+        "model",
+        "n_restaurants_scored",
+        F.col("n_restaurants").cast("bigint").alias("n_restaurants"),
+        F.when(F.col("n_restaurants") > 0, F.col("n_restaurants_scored") / F.col("n_restaurants")).alias(
+            "restaurant_coverage"
+        ),
+        "n_openings_scored",
+        F.col("n_openings").cast("bigint").alias("n_openings"),
+        F.when(F.col("n_openings") > 0, F.col("n_openings_scored") / F.col("n_openings")).alias("opening_coverage"),
+    )
+
+
+FORECAST_COVERAGE_SQL = """
+WITH f AS (SELECT DISTINCT model, restaurant_id FROM forecasts WHERE prediction IS NOT NULL),
+k AS (SELECT DISTINCT restaurant_id FROM restaurants),
+o AS (SELECT DISTINCT restaurant_id FROM openings),
+m AS (SELECT model, count(*) FILTER (WHERE restaurant_id IN (SELECT restaurant_id FROM k)) AS n_restaurants_scored,
+             count(*) FILTER (WHERE restaurant_id IN (SELECT restaurant_id FROM o)) AS n_openings_scored
+      FROM f GROUP BY model)
+SELECT model, n_restaurants_scored, (SELECT count(*) FROM k) AS n_restaurants,
+       n_restaurants_scored / (SELECT count(*) FROM k) AS restaurant_coverage,
+       n_openings_scored, (SELECT count(*) FROM o) AS n_openings,
+       n_openings_scored / (SELECT count(*) FROM o) AS opening_coverage
+FROM m
+"""
+
+
 _LATEST = """WITH f AS (SELECT DISTINCT * FROM forecasts WHERE prediction IS NOT NULL),
 v AS (SELECT restaurant_id, model, count(DISTINCT forecast_id) AS n_versions FROM f GROUP BY ALL),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY restaurant_id, model
