@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.llm import bpe, fingerprints, mixing, quality, token_counts, toxicity, url_rules
+from tabinsight.llm import bpe, fingerprints, jaccard, mixing, neighbours, quality, token_counts, toxicity, url_rules
 
 #: What the crawl may keep: (verdict, host and path).
 URL_RULES = [
@@ -68,3 +68,14 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order of the documents in which no source dominates."""
     drawn = mixing.mixed(table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     return drawn.select("doc_id", "source", "pass", "place")
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles."""
+    return jaccard.similar_groups(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
