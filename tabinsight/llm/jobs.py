@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.llm import bpe, fingerprints, jaccard, mixing, neighbours, quality, token_counts, toxicity, url_rules
+from tabinsight.llm import bpe, fingerprints, jaccard, mixing, neighbours, quality, repeats, token_counts, toxicity, url_rules
 
 #: What the crawl may keep: (verdict, host and path).
 URL_RULES = [
@@ -79,3 +79,10 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 100 bytes or more that an earlier text has, and digest what is left."""
+    cut = repeats.without_repeats(table(spark, data_dir, "documents"), length=100)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

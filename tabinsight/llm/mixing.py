@@ -39,7 +39,15 @@ def bisected(too_low: Callable[[float], bool], low: float = 0.0, high: float = 1
     return high
 
 
-def mixing_exponent(tokens: dict, budget: float, entropy_share: float | None = None, most_passes: float | None = None) -> float:
+def most_repeated(tokens: dict, weights: dict, budget: float, whole: bool) -> tuple[float, float]:
+    """The budget, raised with ``whole`` until every source gets a pass, and the passes over
+    the source that is repeated most."""
+    rates = [weights[s] / n for s, n in tokens.items()]
+    budget = max(budget, 1 / min(rates)) if whole else budget
+    return budget, budget * max(rates)
+
+
+def mixing_exponent(tokens: dict, budget: float, whole: bool, entropy_share: float | None = None, most_passes: float | None = None) -> float:
     """The exponent between 0 (all sources alike) and 1 (as they are) that meets a target.
 
     ``entropy_share``: the weights' entropy, as a share of the highest possible.
@@ -49,10 +57,10 @@ def mixing_exponent(tokens: dict, budget: float, entropy_share: float | None = N
     found = 0.0
     if len(tokens) > 1 and entropy_share is not None:
         found = bisected(lambda a: entropy(weights_at(tokens, a)) > entropy_share * math.log(len(tokens)))
-    if tokens and most_passes is not None:
-        passes = lambda a: max(budget * w / tokens[s] for s, w in weights_at(tokens, a).items())
-        if passes(found) > most_passes:
-            found = bisected(lambda a: passes(a) > most_passes, low=found)
+    if most_passes is not None:
+        too_many = lambda a: most_repeated(tokens, weights_at(tokens, a), budget, whole)[1] > most_passes
+        if too_many(found):
+            found = bisected(too_many, low=found)
     return found
 
 
@@ -61,6 +69,7 @@ def mixed(
     entropy_share: float | None = 0.95,
     most_passes: float | None = 4.0,
     budget_share: float = 1.0,
+    whole: bool = False,
     size: Column | None = None,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -70,7 +79,8 @@ def mixed(
 
     Keeps the columns of ``docs`` and adds ``pass`` (from 0) and ``place``, a hash to sort a
     pass by.  A document comes once in every pass that reaches it.  ``budget_share`` is the
-    tokens drawn as a share of all; ``size`` is a document's tokens (default: words, one at
+    tokens drawn as a share of all; ``whole`` draws more, so that every document comes at
+    least once; ``size`` is a document's tokens (default: words, one at
     least).  A null source is a source of its own.  Repeated rows are documents of their own
     that share their fate.  An empty table gives an empty one.
     """
@@ -84,10 +94,11 @@ def mixed(
     if not totals:
         return docs.limit(0).withColumns({"pass": F.lit(0), "place": F.lit(0).cast("long")})
     budget = budget_share * sum(totals.values())
-    weights = weights_at(totals, mixing_exponent(totals, budget, entropy_share, most_passes))
+    weights = weights_at(totals, mixing_exponent(totals, budget, whole, entropy_share, most_passes))
+    budget = most_repeated(totals, weights, budget, whole)[0]
     spark = docs.sparkSession
     plan = spark.createDataFrame(
-        [(s, budget * weights[s] / n, math.ceil(shares[s][2] / BLOCK_DOCS)) for s, n in totals.items()], "s string, passes double, blocks long"
+        [(s, round(budget * weights[s] / n, 9), math.ceil(shares[s][2] / BLOCK_DOCS)) for s, n in totals.items()], "s string, passes double, blocks long"
     )
     # One row per source, so it is as small as the list of sources.
     blocked = sized.join(F.broadcast(plan), F.col(source) == F.col("s")).withColumn(block, F.pmod(F.xxhash64(names["key"], F.lit(seed)), F.col("blocks")))

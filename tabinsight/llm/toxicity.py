@@ -155,6 +155,16 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> tuple[float,
     return (max(float(w[0]), 0.0), float(w[1])) if len(x) else (1.0, -3.0)
 
 
+def probability(text: str | None, m: dict) -> tuple[float, list[dict]]:
+    """A text's score, and the segments that stand out from clean texts of its length."""
+    n, hits = word_hits(text or "", m["weights"])
+    segments = best_segments(hits) if hits else []
+    x = math.log1p(evidence(segments, n, m["scale"], m["shift"]))
+    mode = m["shift"] + m["scale"] * math.log(max(n, 1))
+    passages = [{"first_word": a, "last_word": b, "score": s} for a, b, s in segments if s > mode]
+    return 1 / (1 + math.exp(-max(-30, min(30, m["slope"] * x + m["base"])))), passages
+
+
 def toxicity(docs: DataFrame, model: dict) -> DataFrame:
     """Score every whole text: doc_id, score (0 to 1) and passages.
 
@@ -166,16 +176,21 @@ def toxicity(docs: DataFrame, model: dict) -> DataFrame:
     passage = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())]))
 
     def score(batches):
-        m = shared.value
         for batch in batches:
-            scores, passages = [], []
-            for text in batch.column(1):
-                n, hits = word_hits(text.as_py(), m["weights"])
-                segments = best_segments(hits) if hits else []
-                x = math.log1p(evidence(segments, n, m["scale"], m["shift"]))
-                scores.append(1 / (1 + math.exp(-max(-30, min(30, m["slope"] * x + m["base"])))))
-                mode = m["shift"] + m["scale"] * math.log(max(n, 1))
-                passages.append([{"first_word": a, "last_word": b, "score": s} for a, b, s in segments if s > mode])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(passages, passage)], ["doc_id", "score", "passages"])
+            found = [probability(text.as_py(), shared.value) for text in batch.column(1)]
+            scores, passages = pa.array([s for s, _ in found], pa.float64()), pa.array([p for _, p in found], passage)
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores, passages], ["doc_id", "score", "passages"])
 
     return id_and_text(docs).mapInArrow(score, "doc_id long, score double, passages array<struct<first_word: int, last_word: int, score: double>>")
+
+
+def without_toxic(docs: DataFrame, model: dict, limit: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose texts score below ``limit``; no row is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    column = docs.columns.index(text_col)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([probability(t.as_py(), shared.value)[0] < limit for t in batch.column(column)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
