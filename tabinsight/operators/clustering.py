@@ -24,9 +24,10 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = VECTOR_COL) -> DataF
 
 
 def fit_kmeans(
-    vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4, vec_col: str = VECTOR_COL
+    vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 300, tol: float = 1e-6, vec_col: str = VECTOR_COL
 ) -> KMeansModel:
-    """K-means (k-means|| start, Euclidean distance) on a vector column.
+    """K-means (k-means|| start, Euclidean distance) on a vector column, run until the
+    centres stand still.
 
     The vectors are cached for the iterations of the fit and released afterwards.
     """

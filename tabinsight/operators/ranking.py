@@ -8,9 +8,9 @@ the row counts of the partitions before it (a table with one row per partition),
 minus the position where its group starts (a table with one row per
 (partition, group) segment).
 
-The sorted data is read twice (for the per-partition counts and for the offsets);
-Spark plans both reads on one range shuffle (a reused exchange), so both see the same
-partitions.
+The sorted rows are written once with their partition and offset and read back, because
+they are needed twice: for the per-partition counts and for the positions.  Sorting again
+for the second read could cut the partitions elsewhere, and rows would be lost.
 """
 
 from __future__ import annotations
@@ -20,19 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabinsight.session import written_once
+
 _OFFSET_BITS = 33
 _OFFSET_MASK = (1 << _OFFSET_BITS) - 1
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
-    """Join condition where null keys match null keys."""
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null keys matching null keys; keeps the left columns and the
     right's other columns.  Both sides are aliased, so frames derived from the same
@@ -66,6 +59,7 @@ def with_positions(
     ordered = ordered.withColumn("_ti_part", F.shiftright("_ti_rid", _OFFSET_BITS)).withColumn(
         "_ti_off", F.col("_ti_rid").bitwiseAND(F.lit(_OFFSET_MASK))
     )
+    ordered = written_once(ordered, "ordered")
     # One row per partition: bounded by the partition count, so broadcasting is safe.
     per_part = ordered.groupBy("_ti_part").agg(F.count(F.lit(1)).alias("_ti_n"))
     running = Window.orderBy("_ti_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

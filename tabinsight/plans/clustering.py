@@ -120,7 +120,7 @@ def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     vec = _valid_embeddings(spark, data_dir).withColumn(cl.VECTOR_COL, array_to_vector("embedding"))
     model = load_or_fit(
         spark, data_dir, "kmeans_embeddings", f"k={k};seed=42", lambda: cl.fit_kmeans(vec, k),
-        loader=KMeansModel.load,
+        loader=KMeansModel.load, tables=("embeddings",),
     )
     return cl.assign_clusters(model, vec).select("vec_id", "cluster")
 

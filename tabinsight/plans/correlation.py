@@ -22,7 +22,7 @@ def strongest_features(spark: SparkSession, data_dir: str, k: int) -> list[str]:
     """The k features most correlated with revenue (|r| descending, nulls last, ties by
     column number).  The full ranking (200 names) is computed once per input file and
     kept for the session, since several jobs choose their columns from it."""
-    key = input_fingerprint(table_path(data_dir, "restaurants"))
+    key = input_fingerprint(spark, table_path(data_dir, "restaurants"))
     if key not in _ranking:
         rows = c.ranked_features(restaurants(spark, data_dir), TARGET, FEATURES, len(FEATURES))
         _ranking[key] = [r.feature for r in rows]

@@ -14,7 +14,7 @@ _TYPED_HEAD = ["restaurant_id", "revenue", "city", "brand", "type", "open_date",
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
-    key = input_fingerprint(table_path(data_dir, name))
+    key = input_fingerprint(spark, table_path(data_dir, name))
     return f"{work_dir(spark)}/ingest/{name}-{key}"
 
 

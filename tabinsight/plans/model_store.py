@@ -21,13 +21,13 @@ from tabinsight.session import fresh_dir, input_fingerprint, work_dir
 from tabinsight.sources.tables import table_path
 
 # Version of the fitting code; part of every key so older saved models are not reused.
-CODE_VERSION = "2"
+CODE_VERSION = "3"
 
 _loaded: dict[tuple[str, str], object] = {}
 
 
-def model_key(data_dir: str, name: str, params: str) -> str:
-    digest = input_fingerprint(table_path(data_dir, "restaurants"), extra=f"{name}|{params}|{CODE_VERSION}")
+def model_key(spark: SparkSession, data_dir: str, name: str, params: str, tables: tuple[str, ...]) -> str:
+    digest = input_fingerprint(spark, *[table_path(data_dir, t) for t in tables], extra=f"{name}|{params}|{CODE_VERSION}")
     return f"{name}-{digest}"
 
 
@@ -57,9 +57,11 @@ def load_or_fit(
     params: str,
     fit: Callable[[], PipelineModel],
     loader: Callable[[str], object] = PipelineModel.load,
+    tables: tuple[str, ...] = ("restaurants",),
 ):
-    """The saved model for (input, name, params), fitting, saving and registering it when absent."""
-    key = model_key(data_dir, name, params)
+    """The saved model for (input, name, params), fitting, saving and registering it when
+    absent.  ``tables`` are those that the model is fitted on."""
+    key = model_key(spark, data_dir, name, params, tables)
     # Loaded models belong to one Spark application; never hand them to another.
     memo = (spark.sparkContext.applicationId, key)
     if memo in _loaded:

@@ -1,59 +1,66 @@
 """Session-level helpers: the shared work folder and input fingerprints.
 
 The caller owns the SparkSession.  Jobs that must write (models, stream checkpoints,
-quarantine tables) write below the folder the cluster names in ``spark.checkpoint.dir``;
-only a local-mode session without that setting gets a fresh temporary folder.
+quarantine tables) write below the folder the cluster names in ``spark.checkpoint.dir``,
+or below the warehouse folder where that is unset.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for this library's persisted artefacts."""
-    sc = spark.sparkContext
+    """Shared folder for this library's persisted artefacts.
+
+    Without ``spark.checkpoint.dir`` it lies in the warehouse, which all executors share too.
+    """
     # The configured folder itself, not the per-application subfolder Spark creates in
     # it, so artefacts outlive one session.
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="tabinsight-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return base.rstrip("/") + "/tabinsight"
 
 
-def input_fingerprint(*paths: str, extra: str = "") -> str:
-    """Short digest of input files (path, size, mtime) and parameters.
+def input_fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
+    """Short digest of input files (name, size, time of change) and parameters.
 
     Persisted models are stored under this digest, so a change of input data or
-    parameters never reuses a stale model.
+    parameters never reuses a stale model.  Files are listed through Hadoop's file
+    system interface, so any storage that Spark reads will do.
     """
     h = hashlib.sha1(extra.encode())
     for p in paths:
-        local = p[len("file:"):] if p.startswith("file:") else p
-        h.update(local.encode())
-        if os.path.exists(local):
-            entries = []
-            if os.path.isdir(local):
-                for root, _dirs, files in os.walk(local):
-                    for f in sorted(files):
-                        st = os.stat(os.path.join(root, f))
-                        entries.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
-            else:
-                st = os.stat(local)
-                entries.append(f"{st.st_size}:{st.st_mtime_ns}")
-            h.update("|".join(sorted(entries)).encode())
+        path = spark._jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        h.update(p.encode())
+        entries = []
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                entries.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        h.update("|".join(sorted(entries)).encode())
     return h.hexdigest()[:16]
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back.
+
+    Values that depend on how rows were partitioned are fixed by this: every later read
+    sees the same ones.
+    """
+    path = fresh_dir(f"{work_dir(df.sparkSession)}/steps/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(base: str) -> str:
     """A folder name under ``base`` that no earlier run used.
 
