@@ -16,7 +16,7 @@ def ordered_buckets(df: DataFrame, key: str, n: int, name: str = "bucket") -> Da
     """
     key_value = F.col(key).cast("double")
     shares = [i / n for i in range(1, n)] or [0.5]
-    bounds = df.agg(F.percentile_approx(key_value, shares, 20 * n)).first()[0] or []
+    bounds = df.agg(F.percentile_approx(key_value, shares, 20 * n)).first()[0] or [0.0]
     splits = [float("-inf"), *sorted({b for b in bounds if abs(b) != float("inf")}), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range")
     found = cut.transform(df.withColumn("_range_key", key_value))
