@@ -17,7 +17,7 @@ from tabinsight.operators import evaluation as ev
 from tabinsight.operators import explain as ex
 from tabinsight.operators import features as fe
 from tabinsight.operators import models as mo
-from tabinsight.operators.tuning import cross_validate, tuned_holdout
+from tabinsight.operators.tuning import cross_validate_boosting, tuned_holdout
 from tabinsight.plans.features import model_frame, test_rows, training_rows, valid_row
 from tabinsight.plans.model_store import load_or_fit
 from tabinsight.plans.tables import openings, restaurants, with_date_features
@@ -169,28 +169,18 @@ def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _grid(depths, rounds):
     """Grid points in tie-break order: smaller depth first, then fewer rounds."""
-    reg = mo.gbt_regressor(TARGET, step=0.1, subsample=0.8, seed=42)
-    points = [(d, r, {reg.maxDepth: d, reg.maxIter: r}) for d in depths for r in rounds]
-    return reg, points
+    return mo.gbt_regressor(TARGET, step=0.1, subsample=0.8, seed=42), [(d, r) for d in depths for r in rounds]
 
 
 def _tuned(spark: SparkSession, data_dir: str, folds: int, depths, rounds) -> CrossValidatorModel:
-    reg, points = _grid(depths, rounds)
+    reg, _points = _grid(depths, rounds)
     params = f"folds={folds};depths={list(depths)};rounds={list(rounds)}"
     return load_or_fit(
         spark,
         data_dir,
         "tuned_gbt_cv",
         params,
-        lambda: cross_validate(
-            _prepared_training(spark, data_dir),
-            RESTAURANTS,
-            reg,
-            [p for *_x, p in points],
-            folds=folds,
-            fold_salt=7,
-            parallelism=len(points),
-        ),
+        lambda: cross_validate_boosting(_prepared_training(spark, data_dir), RESTAURANTS, reg, depths, rounds, folds=folds),
         loader=CrossValidatorModel.load,
     )
 
