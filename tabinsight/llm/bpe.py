@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from array import array
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -172,10 +173,11 @@ def encoded(docs: DataFrame, ranks_file: str, with_ids: bool = False) -> DataFra
                 digests.append(hashlib.sha256(packed).hexdigest())
                 decoded.append(hashlib.sha256(bpe.decode(packed)).hexdigest())
                 if with_ids:
-                    ids.append(array("i", packed))
+                    ids.append(packed)
             columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
             if with_ids:
-                columns.append(pa.array([list(x) for x in ids], pa.list_(pa.int32())))
+                ends = np.cumsum([0, *n]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)))
             yield pa.RecordBatch.from_arrays(columns, schema=None, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][: len(columns)])
 
     return id_and_text(docs).mapInArrow(encode, schema)

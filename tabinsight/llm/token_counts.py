@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from tabinsight.llm.texts import id_and_text
 from tabinsight.llm.vocabulary import CROWDED_SPACE, SPLIT_PATTERN, read_merges
 
-#: Counts of words, and of pieces of words, that a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+#: Results for words, and for pieces of words, that a worker remembers.
+REMEMBERED = 250_000
 #: Scripts whose character classes are the same in every Unicode version in use.
 SETTLED_TEXT = r"[\x00-\u024f\u0391-\u03c9\u0410-\u044f\u2010-\u2027\u20ac\u4e00-\u9fa5]*"
 
@@ -47,9 +47,13 @@ def merged_count(symbols: list[int], merges: dict[tuple[int, int], tuple[int, in
 
 
 def remember(known: dict, key: str, value):
-    """Keep a result for later texts, in bounded memory; very long keys are not worth it."""
+    """Keep a result for later texts, in bounded memory; very long keys are not worth it.
+
+    Common words are met early, so the older half stays when the memory is full.
+    """
     if len(known) >= REMEMBERED:
-        known.clear()
+        for late in list(known)[REMEMBERED // 2 :]:
+            del known[late]
     if len(key) <= 64:
         known[key] = value
     return value
