@@ -1,51 +1,82 @@
 """Pearson correlation operators computed in one scan.
 
-Each row is turned into (position, x, y) pairs by one generator and grouped by
-position, so 200 correlations cost one scan and one tiny shuffle of partial moments
-(instead of one scan per feature).  Spark's ``regr_sxx``/``regr_syy``/``regr_sxy``
-use streaming central moments, which stay accurate when values are large, and only
-count complete pairs.  A zero variance or fewer than two pairs gives a null r.
+Each row is turned into (position, x) pairs by one generator and grouped by position, so
+200 correlations cost one scan and one tiny shuffle of partial moments (instead of one
+scan per feature).  Names are added after the aggregate.  Spark's
+``regr_sxx``/``regr_syy``/``regr_sxy`` use streaming central moments, which stay accurate
+when values are large, and only count complete pairs.  A zero variance or fewer than two
+pairs gives a null r.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import clean_number
 from tabinsight.operators.ranking import top_k
 
 
-def _r(sxy: Column, sxx: Column, syy: Column) -> Column:
-    den = F.sqrt(sxx * syy)
-    return F.when(den > 0, sxy / den)
+def _r(y: Column, x: Column) -> Column:
+    """Aggregate: Pearson r over the rows where both values are present."""
+    spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    return F.when(spread > 0, F.regr_sxy(y, x) / spread)
 
 
-def target_correlations(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    """(position 1.., feature, n_pairs, r) of each feature with the target over complete
-    pairs (both non-null and not NaN)."""
-    pairs = F.array(
-        *[
-            F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("feature"), clean_number(c).alias("x"))
-            for i, c in enumerate(features)
-        ]
-    )
-    lv = df.select(clean_number(target).alias("y"), F.inline(pairs))
-    agg = lv.groupBy("position", "feature").agg(
-        F.regr_count("y", "x").alias("n_pairs"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-    )
-    return agg.select(
-        "position", "feature", F.col("n_pairs").cast("bigint").alias("n_pairs"), _r(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("r")
-    )
+def _number(c: str, nulls: str) -> Column:
+    if nulls not in ("drop", "zero"):
+        raise ValueError(f"nulls must be 'drop' or 'zero', not {nulls!r}")
+    return clean_number(c if nulls == "drop" else F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+
+
+def _name(names: Sequence[str], position: str) -> Column:
+    return F.array(*[F.lit(n) for n in names])[F.col(position)]
+
+
+def target_correlations(df: DataFrame, target: str, features: Sequence[str], nulls: str = "drop") -> DataFrame:
+    """(position 1.., feature, n_pairs, r) of each feature with the target.
+
+    Pairs with a NaN never count.  Pairs with a null are left out, or with
+    ``nulls="zero"`` count with 0 in its place.
+    """
+    values = F.array(*[_number(c, nulls) for c in features])
+    pairs = df.select(_number(target, nulls).alias("y"), F.posexplode(values).alias("i", "x"))
+    y, x = F.col("y"), F.col("x")
+    agg = pairs.groupBy("i").agg(F.regr_count(y, x).cast("bigint").alias("n_pairs"), _r(y, x).alias("r"))
+    return agg.select((F.col("i") + 1).alias("position"), _name(features, "i").alias("feature"), "n_pairs", "r")
+
+
+def _strength_order(r: str = "r") -> list[Column]:
+    return [F.abs(F.col(r)).desc_nulls_last(), F.col("position").asc()]
 
 
-def _strength_order() -> list[Column]:
-    return [F.abs(F.col("r")).desc_nulls_last(), F.col("position").asc()]
+def null_policies(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """Each feature's r and rank with nulls left out and with nulls counted as zero.
+
+    Returns (feature, n_null, r_complete, r_zero, rank_complete, rank_zero).  ``n_null``
+    counts the rows that only the second policy uses.  Both come from one scan.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    pairs = df.select(F.col(target).cast("double").alias("y"), F.posexplode(values).alias("i", "x"))
+    zero_y, zero_x = F.coalesce("y", F.lit(0.0)), F.coalesce("x", F.lit(0.0))
+    usable = ~F.isnan(zero_y) & ~F.isnan(zero_x)
+    y, x = F.when(usable, F.col("y")), F.when(usable, F.col("x"))
+    zero_y, zero_x = F.when(usable, zero_y), F.when(usable, zero_x)
+    agg = pairs.groupBy("i").agg(
+        (F.count_if(usable) - F.regr_count(y, x)).cast("bigint").alias("n_null"),
+        _r(y, x).alias("r_complete"),
+        _r(zero_y, zero_x).alias("r_zero"),
+    )
+    # One row per feature.
+    everything = Window.partitionBy(F.lit(0))
+    ranks = [
+        F.row_number().over(everything.orderBy(*_strength_order(f"r_{p}"))).cast("int").alias(f"rank_{p}")
+        for p in ("complete", "zero")
+    ]
+    named = agg.select(F.col("i").alias("position"), _name(features, "i").alias("feature"), "n_null", "r_complete", "r_zero")
+    return named.select("feature", "n_null", "r_complete", "r_zero", *ranks)
 
 
 def top_correlations(df: DataFrame, target: str, features: Sequence[str], k: int = 20) -> DataFrame:
@@ -66,25 +97,16 @@ def ranked_features(df: DataFrame, target: str, features: Sequence[str], k: int)
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair of ``cols`` (diagonal included) over rows where
     both values are present; computed once per unordered pair and mirrored."""
-    n = len(cols)
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("i"), F.lit(j).alias("j"), clean_number(cols[i]).alias("a"), clean_number(cols[j]).alias("b")
-            )
-            for i in range(n)
-            for j in range(i, n)
-        ]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    values = F.array(*[F.struct(clean_number(a).alias("a"), clean_number(b).alias("b")) for a, b in pairs])
+    a, b = F.col("v.a"), F.col("v.b")
+    agg = (
+        df.select(F.posexplode(values).alias("i", "v"))
+        .groupBy("i")
+        .agg(F.regr_count(a, b).cast("bigint").alias("n_pairs"), _r(a, b).alias("r"))
     )
-    agg = df.select(F.inline(pairs)).groupBy("i", "j").agg(
-        F.regr_count("a", "b").alias("n_pairs"),
-        F.regr_sxy("a", "b").alias("sxy"),
-        F.regr_sxx("a", "b").alias("sxx"),
-        F.regr_syy("a", "b").alias("syy"),
+    one = agg.select(
+        _name([a for a, _ in pairs], "i").alias("col_a"), _name([b for _, b in pairs], "i").alias("col_b"), "n_pairs", "r"
     )
-    r = _r(F.col("sxy"), F.col("sxx"), F.col("syy"))
-    names = F.array(*[F.lit(c) for c in cols])
-    one = agg.select("i", "j", F.col("n_pairs").cast("bigint").alias("n_pairs"), r.alias("r"))
-    mirrored = one.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n_pairs", "r")
-    both = one.unionByName(mirrored)
-    return both.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"), "n_pairs", "r")
+    mirrored = one.where("col_a != col_b").select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "r")
+    return one.unionByName(mirrored)

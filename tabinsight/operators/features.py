@@ -142,11 +142,6 @@ def layout_frame(spark: SparkSession, layout: list[tuple]) -> DataFrame:
     return spark.createDataFrame(layout, LAYOUT_SCHEMA)
 
 
-def slot_names(layout: list[tuple]) -> list[str]:
-    """A readable name per slot: the column for date and numeric slots, column=label for one-hot."""
-    return [c if b in ("date", "numeric") else f"{c}={lab}" for _s, b, c, lab, _w in layout]
-
-
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every listed column is present and not NaN."""
     cond = F.lit(True)

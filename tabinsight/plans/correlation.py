@@ -39,6 +39,11 @@ def top_correlations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     return c.top_correlations(restaurants(spark, data_dir), TARGET, FEATURES, k)
 
 
+def correlation_null_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ranking of features changes when nulls count as zero instead of being left out."""
+    return c.null_policies(restaurants(spark, data_dir), TARGET, FEATURES)
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Pairwise Pearson matrix of revenue and its k strongest features, long form."""
     top = strongest_features(spark, data_dir, k)
@@ -78,6 +83,26 @@ FROM r ORDER BY rank LIMIT 20"""
 )
 
 
+# NaN is tested on the text form: DuckDB folds isnan() on a Parquet column to false when
+# the file's statistics show no NaN, which they do not record.
+CORRELATION_NULL_POLICIES_SQL = f"""
+WITH s AS (SELECT revenue AS y, COLUMNS('^x[0-9]+$')::DOUBLE FROM restaurants),
+u AS (SELECT y, feature, x FROM s UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(FEATURES)}))
+      WHERE coalesce(lower(CAST(y AS VARCHAR)), '') <> 'nan' AND coalesce(lower(CAST(x AS VARCHAR)), '') <> 'nan'),
+g AS (SELECT feature, CAST(substr(feature, 2) AS INTEGER) AS position, count(*) FILTER (WHERE x IS NULL OR y IS NULL) AS n_null,
+             regr_sxy(y, x) AS sxy, regr_sxx(y, x) * regr_syy(y, x) AS v,
+             regr_sxy(coalesce(y, 0), coalesce(x, 0)) AS sxy0,
+             regr_sxx(coalesce(y, 0), coalesce(x, 0)) * regr_syy(coalesce(y, 0), coalesce(x, 0)) AS v0
+      FROM u GROUP BY feature),
+r AS (SELECT feature, position, n_null, CASE WHEN v > 0 THEN sxy / sqrt(v) END AS r_complete,
+             CASE WHEN v0 > 0 THEN sxy0 / sqrt(v0) END AS r_zero FROM g)
+SELECT feature, n_null, r_complete, r_zero,
+       CAST(row_number() OVER (ORDER BY abs(r_complete) DESC NULLS LAST, position) AS INTEGER) AS rank_complete,
+       CAST(row_number() OVER (ORDER BY abs(r_zero) DESC NULLS LAST, position) AS INTEGER) AS rank_zero
+FROM r
+"""
+
+
 def top_features_sql(k: int) -> str:
     """DuckDB CTEs ``u`` (long form: restaurant_id, y, feature, x, per stored row) and
     ``top`` (the k strongest features with their rank)."""

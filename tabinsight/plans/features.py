@@ -6,11 +6,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabinsight.functions.hashing import hash_bucket
 from tabinsight.functions.numeric import clean_number
 from tabinsight.operators import features as fe
 from tabinsight.operators import models as mo
+from tabinsight.operators.quality import row_fingerprint
 from tabinsight.plans.tables import (
     BUCKET_SQL,
+    TRAIN_PERCENT,
+    TRAIN_SALT,
     openings,
     restaurants,
     with_date_features,
@@ -62,6 +66,15 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(restaurants(spark, data_dir).select("restaurant_id")).select("restaurant_id", "bucket", "split")
 
 
+def split_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split for a table without a key: a row's side follows from all its other values,
+    so rows that are equal in them land on the same side."""
+    df = restaurants(spark, data_dir)
+    content = row_fingerprint([c for c in df.columns if c != RESTAURANTS.id_col])
+    train = hash_bucket(content, TRAIN_SALT) < TRAIN_PERCENT
+    return df.select(RESTAURANTS.id_col, F.when(train, "train").otherwise("test").alias("split"))
+
+
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and total row counts of the split, in one aggregate."""
     s = with_split(restaurants(spark, data_dir).select("restaurant_id"))
@@ -101,10 +114,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         "restaurant_id",
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in KEYS])),
     )
-    # Both small tables have one row per training label (bounded by the encoder's width).
-    j = lk.join(F.broadcast(spark_labels), ["column_name", "label"], "left").join(
-        F.broadcast(sizes), "column_name"
-    )
+    # The sizes have one row per column; labels grow with the data, so Spark chooses how to join them.
+    j = lk.join(spark_labels, ["column_name", "label"], "left").join(F.broadcast(sizes), "column_name")
     return j.select("restaurant_id", "column_name", "label", "slot", F.col("k").alias("n_slots"))
 
 

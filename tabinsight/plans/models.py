@@ -281,7 +281,7 @@ def _named_slots(spark, data_dir, name) -> DataFrame:
     layout = _layout(m)
     imp = ex.slot_importances(spark, mo.learner(m).featureImportances, layout)
     names = spark.createDataFrame([(s, c) for s, _b, c, _l, _w in layout], "slot int, column_name string")
-    return imp.join(F.broadcast(names), "slot").withColumn("name", F.col("column_name")).drop("column_name")
+    return imp.join(names, "slot").withColumn("name", F.col("column_name")).drop("column_name")
 
 
 def slot_importances(spark: SparkSession, data_dir: str) -> DataFrame:

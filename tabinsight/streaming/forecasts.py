@@ -5,161 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.operators.forecasts import actuals
+from tabinsight.operators.evaluation import regression_metrics
+from tabinsight.operators.forecasts import evaluated_pairs, recency_key
 from tabinsight.sources.tables import FORECASTS_SCHEMA
 from tabinsight.streaming.restaurants import read_parts
 from tabinsight.streaming.runner import batch_dir, file_stream, run_available
 
-_DELTA_SCHEMA = "restaurant_id long, model string, prediction double, sign int"
-_PAIR_STATE = "scored_ns long, forecast_id long, prediction double"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def forecast_metrics_stream(
-    spark: SparkSession,
-    folder: str,
-    glob: str,
-    table: DataFrame,
-    id_col: str,
-    target: str,
-    out_dir: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, glob: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Keep per-model RMSE, MAE and R-squared current as forecast rows arrive.
-
-    A stateful step keeps the latest (scored_at, forecast_id, prediction) of each pair:
-    late rows of any age and re-scorings replace an older value (the old value is
-    retracted), and redelivered copies change nothing.  The signed changes, joined to
-    the actual revenue, feed a streaming sum per model of n, sum(e^2), sum(|e|),
-    sum(y) and sum(y^2), so each micro-batch costs work in proportion to its own rows.
-    Each micro-batch writes the metrics of the models it changed to ``out_dir/sums``.
+    """Keep the current prediction of every restaurant and model as forecasts arrive.
+
+    A streaming aggregate holds the latest scoring of each pair.  Late rows of any age and
+    redelivered copies are compared with it like all others.  Each micro-batch reduces its
+    rows before the shuffle, and writes the pairs it changed to ``out_dir/pairs``.
     """
-    # Defined here so that it is shipped to the executors by value.
-    def latest_with_retractions(key, batches, state):
-        """Per (restaurant, model): keep the latest (scored_at, forecast_id) seen, and when a
-        newer prediction arrives emit the old one with sign -1 and the new one with +1."""
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ns = pdf["scored_at"].astype("int64")
-            order = pd.DataFrame({"ns": ns, "fid": pdf["forecast_id"], "p": pdf["prediction"]})
-            top = order.sort_values(["ns", "fid"]).iloc[-1]
-            cand = (int(top.ns), int(top.fid), float(top.p))
-            if best is None or cand[:2] > best[:2]:
-                best = cand
-        rid, model = key
-        out = []
-        old = state.get if state.exists else None
-        if best is not None and (old is None or best[:2] > (old[0], old[1])):
-            if old is not None:
-                out.append((rid, model, old[2], -1))
-            out.append((rid, model, best[2], 1))
-            state.update(best)
-        if out:
-            yield pd.DataFrame(out, columns=["restaurant_id", "model", "prediction", "sign"])
-
-    src = file_stream(spark, folder, FORECASTS_SCHEMA, glob, max_files_per_trigger).where(
-        F.col("prediction").isNotNull()
-    )
-    deltas = src.groupBy(id_col, "model").applyInPandasWithState(
-        latest_with_retractions, _DELTA_SCHEMA, _PAIR_STATE, "append", "NoTimeout"
-    )
-    y = actuals(table, id_col, target).select(id_col, F.col(target).alias("_y"))
-    e = F.col("_y") - F.col("prediction")
-    sign = F.col("sign")
-    sums = (
-        deltas.join(y, id_col)
-        .groupBy("model")
-        .agg(
-            F.sum(sign).alias("n"),
-            F.sum(sign * e * e).alias("see"),
-            F.sum(sign * F.abs(e)).alias("sae"),
-            F.sum(sign * F.col("_y")).alias("sy"),
-            F.sum(sign * F.col("_y") * F.col("_y")).alias("syy"),
-        )
+    src = file_stream(spark, folder, FORECASTS_SCHEMA, glob, max_files_per_trigger)
+    scored = src.where(F.col("prediction").isNotNull()).withColumn("_key", recency_key())
+    latest = scored.groupBy("restaurant_id", "model").agg(
+        *[F.max_by(c, "_key").alias(c) for c in ("forecast_id", "prediction", "scored_at")]
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(batch_dir(f"{out_dir}/sums", batch_id))
+        batch.write.parquet(batch_dir(f"{out_dir}/pairs", batch_id))
 
-    run_available(sums.writeStream.outputMode("update").foreachBatch(process), f"{out_dir}/_checkpoint")
+    run_available(latest.writeStream.outputMode("update").foreachBatch(process), f"{out_dir}/_checkpoint")
 
 
-def forecast_metrics_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current metrics per model: the running sums from the latest micro-batch that
-    changed the model."""
-    s = read_parts(
-        spark, f"{out_dir}/sums", "model string, n bigint, see double, sae double, sy double, syy double, batch_id int"
-    )
-    last = s.groupBy("model").agg(F.max_by(F.struct("n", "see", "sae", "sy", "syy"), "batch_id").alias("v"))
-    n = F.col("v.n")
-    var = F.col("v.syy") / n - (F.col("v.sy") / n) * (F.col("v.sy") / n)
-    mse = F.col("v.see") / n
-    return last.where(n > 0).select(
-        "model",
-        n.cast("bigint").alias("n_scored"),
-        F.sqrt(F.greatest(mse, F.lit(0.0))).alias("rmse"),
-        (F.col("v.sae") / n).alias("mae"),
-        F.when(var > 0, 1 - mse / var).alias("r2"),
-    )
-
-
-def utc_instant(c: str):
-    """A zone-less timestamp read as UTC wall-clock time (watermarks need an instant)."""
-    t = F.col(c)
-    return F.make_timestamp_ltz(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC")
+def forecast_metrics_result(spark: SparkSession, out_dir: str, table: DataFrame, id_col: str, target: str) -> DataFrame:
+    """Metrics per model over the current predictions, computed as for a stored log."""
+    pairs = read_parts(
+        spark,
+        f"{out_dir}/pairs",
+        "restaurant_id bigint, model string, forecast_id bigint, prediction double, scored_at timestamp_ntz",
     )
+    return regression_metrics(evaluated_pairs(pairs, table, id_col, target), target, by=["model"])
 
 
 def daily_counts_stream(
-    spark: SparkSession,
-    folder: str,
-    glob: str,
-    out_dir: str,
-    lateness: str = "7 days",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, folder: str, glob: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Per scoring day and model: distinct forecasts, distinct restaurants and mean
     prediction, kept current as rows arrive.
 
-    Redelivered copies are dropped by a streaming de-duplication whose state is
-    released ``lateness`` after the event time; rows up to that late still count.  Each
-    micro-batch stores its new rows by day and recomputes only the days it touched.
+    Each micro-batch stores its rows by day and recomputes the days it touched from all
+    rows stored for them.  So rows count however late they come, and copies count once.
     """
-    src = (
-        file_stream(spark, folder, FORECASTS_SCHEMA, glob, max_files_per_trigger)
-        .withColumn("_event", utc_instant("scored_at"))
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["forecast_id", "_event"])
-    )
+    src = file_stream(spark, folder, FORECASTS_SCHEMA, glob, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "forecast_id", "restaurant_id", "model", "prediction", F.to_date("scored_at").alias("day")
-        ).persist()
-        try:
-            rows.write.partitionBy("day").parquet(batch_dir(f"{out_dir}/rows", batch_id))
-            # The days of one micro-batch: a handful, bounded by the lateness window.
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
-            if not days:
-                return
-            stored = read_parts(spark, f"{out_dir}/rows", "day date").where(F.col("day").isin(days))
-            daily = stored.groupBy("day", "model").agg(
-                F.count_distinct("forecast_id").alias("n_forecasts"),
-                F.count_distinct("restaurant_id").alias("n_restaurants"),
-                F.avg("prediction").alias("avg_prediction"),
-            )
-            daily.write.parquet(batch_dir(f"{out_dir}/daily", batch_id))
-        finally:
-            rows.unpersist()
+        rows = batch.select("forecast_id", "restaurant_id", "model", "prediction", F.to_date("scored_at").alias("day"))
+        # Calendar days: few, whatever the number of rows.
+        days = [str(r["day"] or _NO_DATE) for r in rows.select("day").distinct().collect()]
+        if not days:
+            return
+        rows.write.partitionBy("day").parquet(batch_dir(f"{out_dir}/rows", batch_id))
+        stored = read_parts(spark, f"{out_dir}/rows", rows.schema, f"day={{{','.join(days)}}}")
+        daily = stored.dropDuplicates(["forecast_id"]).groupBy(F.col("day").cast("date").alias("day"), "model").agg(
+            F.count(F.lit(1)).alias("n_forecasts"),
+            F.count_distinct("restaurant_id").alias("n_restaurants"),
+            F.avg("prediction").alias("avg_prediction"),
+        )
+        daily.write.parquet(batch_dir(f"{out_dir}/daily", batch_id))
 
     run_available(src.writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
 
 
 def daily_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current counts of every day and model: those of the last micro-batch that touched the day."""
     d = read_parts(
         spark,
         f"{out_dir}/daily",

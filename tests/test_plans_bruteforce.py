@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tabinsight.operators import correlation as corr
 from tabinsight.plans import clustering as pc
 from tabinsight.plans import correlation as pcor
+from tabinsight.plans import features as pf
 from tabinsight.plans import models as pm
 
 
@@ -44,6 +46,28 @@ def test_correlation_matrix_matches_pandas(spark, odd_dir):
             assert r.r == pytest.approx(w, abs=1e-9)
 
 
+def test_zero_for_null_option_matches_the_comparison_of_policies(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/restaurants.parquet")
+    zero = {r.feature: r.r for r in corr.target_correlations(df, "revenue", pcor.FEATURES, nulls="zero").collect()}
+    both = pcor.correlation_null_policies(spark, odd_dir).collect()
+    assert len(both) == 200
+    for r in both:
+        assert r.r_zero == pytest.approx(zero[r.feature], abs=1e-12)
+        assert r.n_null > 0 or r.r_zero == r.r_complete
+
+
+def test_split_without_key_keeps_equal_rows_together(spark, mid_dir):
+    t = _table(mid_dir)
+    got = pf.split_without_key(spark, mid_dir).toPandas()
+    assert len(got) == len(t)
+    again = pf.split_without_key(spark, mid_dir).repartition(7).toPandas()
+    assert sorted(map(tuple, again.values)) == sorted(map(tuple, got.values))
+    assert got.groupby("restaurant_id").split.nunique().max() == 1
+    distinct = t.drop_duplicates("restaurant_id")
+    share = (got.drop_duplicates("restaurant_id").split == "train").mean()
+    assert abs(share - 0.8) <= 2 / math.sqrt(len(distinct))
+
+
 def test_select_top_features_matches_pandas(spark, odd_dir):
     t = _table(odd_dir)
     top = _ranking(t)[:6]

@@ -117,27 +117,30 @@ def test_segment_means_and_quality_report_match_batch(spark, odd_dir, landing):
     assert _rows(sr.quality_result(spark, out)) == _rows(report)
 
 
-def test_forecast_streams_match_batch_with_late_rows(spark, mid_dir, landing):
-    # This log is stored in arrival order, with rows arriving up to five days late.
+@pytest.mark.parametrize("where", ["mid_dir", "odd_dir"])
+def test_forecast_streams_match_batch_with_late_rows(spark, request, where, landing):
+    # The first log is stored in arrival order, with rows up to six days late.  The second
+    # is in no order: rows come up to 176 days late.
+    data_dir = request.getfixturevalue(where)
     folder, out = landing
-    parts = _split(f"{mid_dir}/forecasts.parquet", "forecasts", folder, 4)
-    table = spark.read.parquet(f"{mid_dir}/restaurants.parquet")
+    parts = _split(f"{data_dir}/forecasts.parquet", "forecasts", folder, 4)
+    table = spark.read.parquet(f"{data_dir}/restaurants.parquet")
     daily_out = tempfile.mkdtemp(prefix="stream-daily-", dir="/tmp")
     _land(parts[:2], folder)
-    sf.forecast_metrics_stream(spark, folder, "forecasts*.parquet", table, "restaurant_id", "revenue", out, 1)
-    sf.daily_counts_stream(spark, folder, "forecasts*.parquet", daily_out, "5 days", 1)
+    sf.forecast_metrics_stream(spark, folder, "forecasts*.parquet", out, 1)
+    sf.daily_counts_stream(spark, folder, "forecasts*.parquet", daily_out, 1)
     _land(parts[2:], folder)
-    sf.forecast_metrics_stream(spark, folder, "forecasts*.parquet", table, "restaurant_id", "revenue", out, 1)
-    sf.daily_counts_stream(spark, folder, "forecasts*.parquet", daily_out, "5 days", 1)
+    sf.forecast_metrics_stream(spark, folder, "forecasts*.parquet", out, 1)
+    sf.daily_counts_stream(spark, folder, "forecasts*.parquet", daily_out, 1)
     log = spark.read.schema(FORECASTS_SCHEMA).parquet(*parts)
     pairs = fc.evaluated_pairs(log, table, "restaurant_id", "revenue")
     want = ev.regression_metrics(pairs, "revenue", by=["model"])
-    got = {r.model: r for r in sf.forecast_metrics_result(spark, out).collect()}
+    got = {r.model: r for r in sf.forecast_metrics_result(spark, out, table, "restaurant_id", "revenue").collect()}
     for r in want.collect():
         assert got[r.model].n_scored == r.n_scored
-        assert got[r.model].rmse == pytest.approx(r.rmse, rel=1e-9)
-        assert got[r.model].mae == pytest.approx(r.mae, rel=1e-9)
-        assert got[r.model].r2 == pytest.approx(r.r2, rel=1e-6)
+        assert got[r.model].rmse == pytest.approx(r.rmse, rel=1e-9, nan_ok=True)
+        assert got[r.model].mae == pytest.approx(r.mae, rel=1e-9, nan_ok=True)
+        assert got[r.model].r2 == pytest.approx(r.r2, rel=1e-6, nan_ok=True)
     daily = log.dropDuplicates().groupBy(F.to_date("scored_at").alias("day"), "model").agg(
         F.countDistinct("forecast_id").alias("n_forecasts"),
         F.countDistinct("restaurant_id").alias("n_restaurants"),
@@ -160,3 +163,16 @@ def test_score_stream_scores_each_opening_once(spark, small_dir, landing):
     assert got.count() == got.select("restaurant_id").distinct().count()
     want = score_new_openings(model, spark.read.schema(OPENINGS_SCHEMA).parquet(*parts)).select("restaurant_id", "prediction")
     assert _rows(got) == _rows(want)
+
+
+def test_constant_revenue_gives_no_r2(spark, landing):
+    folder, out = landing
+    # Made up for the test: three restaurants that all earn the same.
+    table = spark.createDataFrame([(i, 0.1) for i in range(3)], "restaurant_id bigint, revenue double")
+    log = spark.range(3).selectExpr(
+        "id AS forecast_id", "id AS restaurant_id", "'m' AS model", "0.3D AS prediction", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS scored_at"
+    )
+    log.coalesce(1).write.parquet(f"{folder}/forecasts.parquet")
+    sf.forecast_metrics_stream(spark, folder, "forecasts*.parquet", out)
+    (row,) = sf.forecast_metrics_result(spark, out, table, "restaurant_id", "revenue").collect()
+    assert row.n_scored == 3 and row.r2 is None and row.rmse == pytest.approx(0.2)
