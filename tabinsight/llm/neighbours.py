@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Vectors the tree is fitted on, at most, and searches that calibrate it.
 FIT_VECTORS, CALIBRATING = 20_000, 200
-#: Branches of an inner node; vectors of a leaf, about; vectors scored in one task, about.
-BRANCHES, LEAF_VECTORS, BLOCK_VECTORS = 8, 200, 4000
+#: Branches of an inner node; vectors of a leaf, about; vectors scored together, about.
+BRANCHES, LEAF_VECTORS, BLOCK_VECTORS = 8, 200, 1000
 #: Share of true neighbours that calibration must find.
 RECALL = 0.97
 
@@ -32,6 +32,21 @@ def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
 
 
+def shelved(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """Shelf and number of blocks of each leaf, from the leaves' sizes.
+
+    Neighbouring leaves share a shelf of up to ``BLOCK_VECTORS`` vectors.  A larger leaf has
+    a shelf of its own, in several blocks.
+    """
+    out, shelf, filled = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if filled and filled + size > BLOCK_VECTORS:
+            shelf, filled = shelf + 1, 0
+        out[leaf] = (shelf, -(-size // BLOCK_VECTORS))
+        filled += size
+    return out
+
+
 class Tree:
     """Centres of a k-means tree: a node is (centres, children), a leaf its number."""
 
@@ -148,47 +163,56 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     needed = sorted(orders[r.q][r.leaf] for r in known)
     visits = needed[min(len(needed) - 1, int(RECALL * len(needed)))]
 
-    # A full leaf is scored in several blocks.  One row per leaf, so it is as small as the tree.
-    blocks = {r.leaf: -(-r["count"] // BLOCK_VECTORS) for r in placed.groupBy("leaf").count().collect()}
-    per_leaf = spark.sparkContext.broadcast(blocks)
-    n_blocks = F.create_map(*[F.lit(x).cast("long") for pair in blocks.items() for x in pair]) if max(blocks.values()) > 1 else None
-    spread = F.lit(0).cast("long") if n_blocks is None else F.pmod(F.xxhash64("vec_id"), F.element_at(n_blocks, F.col("leaf")))
-    stored = placed.withColumn("block", spread)
+    # One row per leaf, so these are as small as the tree.
+    shelves = shelved({r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()})
+    per_leaf = spark.sparkContext.broadcast(shelves)
+    places = spark.createDataFrame([(leaf, *place) for leaf, place in shelves.items()], "leaf long, shelf long, blocks long")
+    stored = placed.join(F.broadcast(places), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
 
     def open_leaves(batches):
         tree = own_tree()
         for batch in batches:
             rows = []
             for i, q in enumerate(unit(matrix(batch.column(1))) if batch.num_rows else []):
-                rows += [(i, leaf, b) for leaf in tree.search(q, visits) for b in range(per_leaf.value.get(leaf, 0))]
-            i, leaf, block = zip(*rows) if rows else ((), (), ())
+                opened: dict = {}
+                for leaf in tree.search(q, visits):
+                    if leaf in per_leaf.value:
+                        opened.setdefault(per_leaf.value[leaf], []).append(leaf)
+                rows += [(i, shelf, b, leaves) for (shelf, blocks), leaves in opened.items() for b in range(blocks)]
+            i, shelf, block, leaves = zip(*rows) if rows else ((), (), (), ())
             taken = pa.array(i, pa.int64())
+            places = [pa.array(shelf, pa.int64()), pa.array(block, pa.int64()), pa.array(leaves, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(leaf, pa.int64()), pa.array(block, pa.int64())],
-                ["search", "vector", "leaf", "block"],
+                [batch.column(0).take(taken), batch.column(1).take(taken), *places], ["search", "vector", "shelf", "block", "leaves"]
             )
 
     # Equal queries are one search.
     searches = asked.groupBy("vector").agg(F.min("vec_id").alias("search"))
-    opened = searches.select("search", "vector").mapInArrow(open_leaves, "search long, vector array<double>, leaf long, block long")
+    opened = searches.select("search", "vector").mapInArrow(
+        open_leaves, "search long, vector array<double>, shelf long, block long, leaves array<long>"
+    )
 
     def score(stored: pa.Table, opened: pa.Table) -> pa.Table:
         found = []
         if stored.num_rows and opened.num_rows:
-            x, ids = matrix(stored["vector"]), stored["vec_id"].to_numpy()
+            x, ids, leaf = matrix(stored["vector"]), stored["vec_id"].to_numpy(), stored["leaf"].to_numpy()
             normed = unit(x)
             for at in range(0, opened.num_rows, 1000):
                 some = opened.slice(at, 1000)
-                for search, q, near in zip(some["search"].to_pylist(), asked_for := matrix(some["vector"]), unit(asked_for) @ normed.T):
+                asked_for = matrix(some["vector"])
+                for search, leaves, q, near in zip(some["search"].to_pylist(), some["leaves"].to_pylist(), asked_for, unit(asked_for) @ normed.T):
+                    here = np.flatnonzero(np.isin(leaf, leaves))
+                    near = near[here]
                     # The product rounds by position: take all that could tie, then score exactly.
                     least = np.partition(near, -k - 1)[-k - 1] if len(near) > k + 1 else -2.0
-                    close = np.flatnonzero(near >= least - 1e-9)
+                    close = here[near >= least - 1e-9]
                     exact = cosines(q, x[close])
                     found += [(search, int(ids[close[i]]), float(exact[i])) for i in best(ids[close], exact, k + 1)]
         s, i, c = zip(*found) if found else ((), (), ())
         return pa.table({"search": pa.array(s, pa.int64()), "vec_id": pa.array(i, pa.int64()), "score": pa.array(c, pa.float64())})
 
-    met = stored.groupBy("leaf", "block").cogroup(opened.groupBy("leaf", "block")).applyInArrow(score, "search long, vec_id long, score double")
+    place_of = ["shelf", "block"]
+    met = stored.groupBy(place_of).cogroup(opened.groupBy(place_of)).applyInArrow(score, "search long, vec_id long, score double")
     order = [F.desc("score"), F.asc("vec_id")]
     hits = met.withColumn("r", F.row_number().over(Window.partitionBy("search").orderBy(*order))).where(F.col("r") <= k + 1)
     hits = hits.groupBy("search").agg(F.collect_list(F.struct("vec_id", "score")).alias("hits"))

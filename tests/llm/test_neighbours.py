@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabinsight.llm.neighbours import nearest
+from tabinsight.llm.neighbours import BLOCK_VECTORS, nearest, shelved
 
 
 def test_recall_scores_and_odd_vectors(spark):
@@ -36,3 +36,8 @@ def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in nearest(df, df.where("vec_id = 2")).collect()] == [(2, 1)]
     assert nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_shelves_hold_neighbouring_leaves_and_split_large_ones():
+    third, large = BLOCK_VECTORS // 3, 5 * BLOCK_VECTORS
+    assert shelved({2: third, 0: third, 1: third, 3: large, 5: 1}) == {0: (0, 1), 1: (0, 1), 2: (0, 1), 3: (1, 5), 5: (2, 1)}
