@@ -258,3 +258,12 @@ def test_nan_is_not_a_missing_value_in_null_counts(spark):
     df = spark.createDataFrame([(float("nan"),), (None,)], "v double")
     assert qual.null_counts(df).first().n_null == 1
     assert math.isnan(df.first()[0])
+
+
+def test_vector_elements_become_columns(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from tabinsight.functions import vector_elements
+
+    df = spark.createDataFrame([(Vectors.dense(1.0, 2.0, 3.0),), (Vectors.sparse(3, {1: 5.0}),)], ["v"])
+    assert [tuple(r) for r in df.select(*vector_elements("v", ["a", "b"])).collect()] == [(1.0, 2.0), (0.0, 5.0)]
