@@ -18,41 +18,58 @@ from tabinsight.llm.vocabulary import CROWDED_SPACE, SPLIT_PATTERN, read_merges
 
 #: Results for words, and for pieces of words, that a worker remembers.
 REMEMBERED = 250_000
+#: The same for counts, which are small: most texts bring new words, and each costs a merge.
+REMEMBERED_COUNTS = 1_000_000
 #: Scripts whose character classes are the same in every Unicode version in use.
 SETTLED_TEXT = r"[\x00-\u024f\u0391-\u03c9\u0410-\u044f\u2010-\u2027\u20ac\u4e00-\u9fa5]*"
 
 
-def merged_count(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
+class PairRanks:
+    """Merges by the number a * width + b of a pair (a, b), which is faster to look up."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
+        self.width = 1 + max((max(a, b, new) for (a, b), (_, new) in merges.items()), default=0)
+        self.ranks = {a * self.width + b: rank for (a, b), (rank, _) in merges.items()}
+        self.joined = dict(merges.values())
+
+
+def merged_count(symbols: list[int], merges: PairRanks) -> int:
     """How many symbols are left after all merges, lowest rank and then leftmost first."""
+    find, width, joined = merges.ranks.get, merges.width, merges.joined
     n = left = len(symbols)
+    ranks = [find(a * width + b) for a, b in zip(symbols, symbols[1:])] + [None]
+    heap = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
+    heapify(heap)
     after = list(range(1, n + 1))
     before = list(range(-1, n - 1))
-    heap = [(found[0], i, a, b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if (found := merges.get((a, b)))]
-    heapify(heap)
     while heap:
-        _, i, a, b = heappop(heap)
-        j = after[i]
-        if symbols[i] != a or j >= n or symbols[j] != b:
+        rank, i = divmod(heappop(heap), n)
+        if ranks[i] != rank:
             continue  # one of the two has been joined meanwhile
-        symbols[i], symbols[j] = merges[a, b][1], -1
+        symbols[i] = new = joined[rank]
         left -= 1
+        j = after[i]
         after[i] = k = after[j]
+        ranks[i] = ranks[j] = None
         if k < n:
             before[k] = i
-            if found := merges.get((symbols[i], symbols[k])):
-                heappush(heap, (found[0], i, symbols[i], symbols[k]))
-        if (h := before[i]) >= 0 and (found := merges.get((symbols[h], symbols[i]))):
-            heappush(heap, (found[0], h, symbols[h], symbols[i]))
+            if (found := find(new * width + symbols[k])) is not None:
+                ranks[i] = found
+                heappush(heap, found * n + i)
+        if (h := before[i]) >= 0:
+            ranks[h] = found = find(symbols[h] * width + new)
+            if found is not None:
+                heappush(heap, found * n + h)
     return left
 
 
-def remember(known: dict, key: str, value):
+def remember(known: dict, key: str, value, most: int = REMEMBERED):
     """Keep a result for later texts, in bounded memory; very long keys are not worth it.
 
     Common words are met early, so the older half stays when the memory is full.
     """
-    if len(known) >= REMEMBERED:
-        for late in list(known)[REMEMBERED // 2 :]:
+    if len(known) >= most:
+        for late in list(known)[most // 2 :]:
             del known[late]
     if len(key) <= 64:
         known[key] = value
@@ -63,7 +80,7 @@ class TokenCounter:
     """Counts tokens with a vocabulary read by ``read_merges``."""
 
     def __init__(self, byte_ids, merges, special):
-        self.byte_ids, self.merges, self.special = byte_ids, merges, special
+        self.byte_ids, self.merges, self.special = byte_ids, PairRanks(merges), special
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.settled = regex.compile(SETTLED_TEXT).fullmatch
         self.cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))).split
@@ -82,14 +99,14 @@ class TokenCounter:
 
     def piece(self, piece: str) -> int:
         count = merged_count([self.byte_ids[b] for b in piece.encode()], self.merges)
-        return remember(self.known_pieces, piece, count)
+        return remember(self.known_pieces, piece, count, REMEMBERED_COUNTS)
 
     def part(self, text: str) -> int:
         known, piece = self.known_pieces, self.piece
         return sum([known.get(p) or piece(p) for p in self.split(text)])
 
     def word(self, word: str) -> int:
-        return remember(self.known_words, word, self.part(" " + word))
+        return remember(self.known_words, word, self.part(" " + word), REMEMBERED_COUNTS)
 
     def count(self, text: str) -> int:
         parts = self.cut(text) if any(s in text for s in self.special) else [text]
