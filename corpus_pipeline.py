@@ -29,19 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies."""
-    groups = jaccard.similar_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return jaccard.one_of_each_group(docs, width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    cut = repeats.without_repeats(docs).where("n_bytes = 0 or length(kept) > 0")
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = repeats.without_repeats(docs, carried=others).where("n_bytes = 0 or length(kept) > 0")
     # A cut can leave parts of a character at its ends: they are dropped.
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.size("removed") == 0, whole).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
-    left = cut.select("doc_id", text.alias("text"))
-    rest = docs.drop("text", "n_chars").join(left, "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ COUNTER_PART = 1 << 14
 SKETCH_BITS = 1024
 #: Texts that are compared with one other text in one go.
 COMPARED_TOGETHER = 200
+#: Numbers made for texts that have no id to themselves start here, so ids come before them.
+MADE_KEYS = 1 << 62
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int, powers: Powers) -> list[np.ndarray]:
@@ -87,6 +89,19 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)])
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which tells texts apart: the id, or a made number where another text has
+    that id too, or where there is none.  Rows that repeat both id and text share their key."""
+    texts = id_and_text(docs)
+    several = texts.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("one"), F.max(F.xxhash64("text")).alias("last"))
+    # Few ids, if any, have several texts; written, Spark knows that.
+    several = rewritten(several.where("one < last").select(F.col("doc_id").alias("_id"), F.col("one").alias("_one")), "ids_of_several_texts")
+    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    made = F.xxhash64("doc_id", text).bitwiseAND(MADE_KEYS - 1).bitwiseOR(MADE_KEYS)
+    met = docs.join(several, docs["doc_id"].cast("long") == F.col("_id"), "left")
+    return met.withColumn("key", F.when(docs["doc_id"].isNull() | (F.col("_one") != F.xxhash64(text)), made).otherwise(docs["doc_id"].cast("long"))).drop("_id", "_one")
+
+
 def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Size, digest, parity sketch and prefix of every text's set.
 
@@ -111,11 +126,11 @@ def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
                     prefixes.append(s[order].view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(sketches, longs), pa.array(prefixes, longs)],
-                ["doc_id", "n", "digest", "sketch", "prefix"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(sketches, longs), pa.array(prefixes, longs)],
+                ["key", "doc_id", "n", "digest", "sketch", "prefix"],
             )
 
-    return texts.mapInArrow(measure, "doc_id long, n long, digest string, sketch array<long>, prefix array<long>")
+    return texts.mapInArrow(measure, "key long, doc_id long, n long, digest string, sketch array<long>, prefix array<long>")
 
 
 def could_be_alike(percent: int, n: Column, m: Column, most_shared: Column) -> Column:
@@ -125,8 +140,8 @@ def could_be_alike(percent: int, n: Column, m: Column, most_shared: Column) -> C
 
 def sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose parity sketches prove that too many shingles differ."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
+    one = sets.select(F.col("key").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
+    two = sets.select(F.col("key").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
     met = pairs.join(one, "a").join(two, "b")
     differ = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     shared = F.least("na", "nb", F.floor((F.col("na") + F.col("nb") - differ) / 2))
@@ -139,52 +154,69 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     The texts to compare with text a travel to it in bundles of bounded size.
     """
     bundles = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("bundles"))
-    others = pairs.join(bundles, "a").select(F.col("b").alias("doc_id"), "a", F.pmod(F.xxhash64("b"), F.col("bundles")).alias("bundle"))
-    firsts = bundles.select(F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bundles") - 1)).alias("bundle"))
+    others = pairs.join(bundles, "a").select(F.col("b").alias("key"), "a", F.pmod(F.xxhash64("b"), F.col("bundles")).alias("bundle"))
+    firsts = bundles.select(F.col("a").alias("key"), "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bundles") - 1)).alias("bundle"))
     wanted = rewritten(others.union(firsts), "texts_to_compare")
 
     def compare(table: pa.Table) -> pa.Table:
         a, linked = table["a"][0].as_py(), []
         powers, first, sets = Powers(), None, []
-        for batch in table.select(["doc_id", "text"]).combine_chunks().to_batches():
+        for batch in table.select(["key", "text"]).combine_chunks().to_batches():
             for lo, hi, data, offsets in text_chunks(batch):
-                for doc_id, s in zip(batch.column(0)[lo:hi].to_pylist(), shingle_hashes(data, offsets, width, powers)):
-                    sets.append((doc_id, s))
-                    first = s if doc_id == a else first
-        for doc_id, s in sets:
+                for key, s in zip(batch.column(0)[lo:hi].to_pylist(), shingle_hashes(data, offsets, width, powers)):
+                    sets.append((key, s))
+                    first = s if key == a else first
+        for key, s in sets:
             both = len(np.intersect1d(first, s, assume_unique=True))
-            if doc_id != a and 100 * both >= percent * (len(first) + len(s) - both):
-                linked.append(doc_id)
+            if key != a and 100 * both >= percent * (len(first) + len(s) - both):
+                linked.append(key)
         return pa.table({"a": pa.array([a] * len(linked), pa.int64()), "b": pa.array(linked, pa.int64())})
 
-    return texts.join(wanted, "doc_id").select("a", "bundle", "doc_id", "text").groupBy("a", "bundle").applyInArrow(compare, "a long, b long")
+    return texts.join(wanted, "key").select("a", "bundle", "key", "text").groupBy("a", "bundle").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of
     ``percent`` or more: doc_id, n_shingles, component_id (smallest id reachable by links).
 
-    A null or empty text, or one without words, links with nothing.  Ids are taken to be
-    distinct; rows that repeat an id count as that id once.  A null id is left out.
+    A null or empty text, or one without words, links with nothing.  Every row gives one row.
+    Rows with the same id and different texts are grouped each by its own text; all but one
+    of these texts count as a made number from 2^62 on.  A null id is left out.
     """
-    texts = id_and_text(docs).where("doc_id is not null")
-    sets = rewritten(shingle_sets(texts, width, percent).dropDuplicates(["doc_id"]), "shingle_sets")
-    classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("doc_id"))
-    one_each = rewritten(sets.join(classes.select("doc_id"), "doc_id", "left_semi"), "distinct_sets")
-    tokens = one_each.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
+    return grouped_keys(with_keys(docs.where("doc_id is not null")), width, percent).drop("key")
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the text with the smallest id
+    stays, and of rows that repeat id and text one.  Rows with neither id nor words all stay."""
+    bare = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").cast("string"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    keyed = with_keys(docs.where(~bare))
+    copies = grouped_keys(keyed, width, percent).where("component_id != key").select("key")
+    return keyed.dropDuplicates(["key"]).join(copies, "key", "left_anti").select(docs.columns).union(docs.where(bare))
+
+
+def grouped_keys(keyed: DataFrame, width: int, percent: int) -> DataFrame:
+    """``similar_groups`` of documents with keys; component_id is the group's smallest key."""
+    texts = keyed.select("key", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
+    sets = rewritten(shingle_sets(texts, width, percent), "shingle_sets")
+    # Many rows without an id can have one text; it is compared once.
+    texts = texts.where("doc_id is not null").union(texts.where("doc_id is null").dropDuplicates(["key"])).select("key", "text")
+    classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("key").alias("key"))
+    one_each = rewritten(sets.drop("doc_id").dropDuplicates(["key"]).join(classes.select("key"), "key", "left_semi"), "distinct_sets")
+    tokens = one_each.select("key", "n", F.posexplode("prefix").alias("place", "token"))
 
     # The document with the earliest place for a shingle has the fewest rare ones of its own.
-    hub = F.min(F.struct(F.col("place"), F.col("doc_id"), F.col("n"))).alias("hub")
+    hub = F.min(F.struct(F.col("place"), F.col("key"), F.col("n"))).alias("hub")
     shared = tokens.groupBy("token").agg(F.count("*").alias("docs"), hub).where("docs > 1")
     rows = rewritten(tokens.join(shared, "token"), "shared_shingles")
     room = F.least(F.col("n") - F.col("place"), F.col("hub.n") - F.col("hub.place"))
-    near = rows.where((F.col("doc_id") != F.col("hub.doc_id")) & could_be_alike(percent, F.col("n"), F.col("hub.n"), room))
-    stars = near.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    near = rows.where((F.col("key") != F.col("hub.key")) & could_be_alike(percent, F.col("n"), F.col("hub.n"), room))
+    stars = near.select(F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct()
     links = rewritten(compared(sketched(stars, one_each, percent), texts, width, percent), "links_to_hubs")
     groups = rewritten(components(links), "first_groups")
 
     # Shingles that still join different groups: bundles of equal group, size and place.
-    labelled = rows.join(groups, rows.doc_id == groups.id, "left").select("token", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("label"))
+    labelled = rows.join(groups, rows.key == groups.id, "left").select("token", "key", "n", "place", F.coalesce("component", "key").alias("label"))
     open_tokens = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
     members = labelled.join(open_tokens, "token")
     bundles = members.select("token", "label", "n", "place").distinct()
@@ -193,13 +225,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     kept = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label")) & could_be_alike(percent, F.col("x.n"), F.col("y.n"), room))
     kept = kept.select(F.col("x.token").alias("token"), *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in ("label", "n", "place")])
     for s, name in (("x", "a"), ("y", "b")):
-        side = members.select("token", *[F.col(c).alias(f"{s}_{c}") for c in ("label", "n", "place")], F.col("doc_id").alias(name))
+        side = members.select("token", *[F.col(c).alias(f"{s}_{c}") for c in ("label", "n", "place")], F.col("key").alias(name))
         kept = kept.join(side, ["token", f"{s}_label", f"{s}_n", f"{s}_place"])
     tried = stars.select("a", "b").union(stars.select("b", "a"))
     rest = kept.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
     more = compared(sketched(rest, one_each, percent), texts, width, percent)
 
     found = components(links.union(more)).select(F.col("id").alias("first"), "component")
-    first = classes.select("digest", "n", F.col("doc_id").alias("first")).join(found, "first", "left")
+    first = classes.select("digest", "n", F.col("key").alias("first")).join(found, "first", "left")
     groups = first.select("digest", "n", F.coalesce("component", "first").alias("component_id"))
-    return sets.join(groups, ["digest", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(groups, ["digest", "n"], "left").select("key", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", F.when(F.col("doc_id").isNotNull(), F.col("key"))).alias("component_id"))

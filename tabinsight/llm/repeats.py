@@ -11,16 +11,17 @@ Only at the borders of repeated passages are single windows compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabinsight.llm.rolling import Powers, Substrings
-from tabinsight.llm.texts import id_and_text, rewritten, shuffle_width, text_chunks
+from tabinsight.llm.texts import rewritten, shuffle_width, text_chunks
 
 #: Bytes whose hash chooses a position, as a share of the window.
 SAMPLED_SHARE = 0.32
@@ -90,13 +91,13 @@ def dealt(rows: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
 #: What is known of a run of windows: it waits for comparison, by itself or window by
 #: window, or it repeats earlier text.
 TOGETHER, SINGLY, REPEATED = 0, 1, 2
-SPANS = "doc_id long, span long"
+SPANS = "row long, span long"
 
 
 def packed_spans(doc: np.ndarray, at: np.ndarray, n: np.ndarray, state: np.ndarray | int) -> pa.Table:
-    """Runs of windows as (doc_id, span); a span holds the first window, number and state."""
+    """Runs of windows as (row, span); a span holds the first window, number and state."""
     span = (at.astype(np.int64) << 24) | (n.astype(np.int64) << 2) | state
-    return pa.table({"doc_id": pa.array(doc.astype(np.int64)), "span": pa.array(span, pa.int64())})
+    return pa.table({"row": pa.array(doc.astype(np.int64)), "span": pa.array(span, pa.int64())})
 
 
 def unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +154,7 @@ def joined_runs(windows: np.ndarray) -> pa.Table:
 
 
 def border_spans(asked: DataFrame, length: int, parts: int) -> DataFrame:
-    """Compare waiting runs window by window.  ``asked``: doc_id, text, asks (their spans).
+    """Compare waiting runs window by window.  ``asked``: row, text, asks (their spans).
 
     The text of a run goes where its sampled bytes send it.  If too many runs share those,
     each window goes where its own hash sends it, once from every batch of documents.
@@ -181,17 +182,17 @@ def border_spans(asked: DataFrame, length: int, parts: int) -> DataFrame:
             blobs = list(dealt(first, parts))
             known = joined_runs(again)
             p, doc, at, text = (list(x) for x in zip(*texts)) if texts else ([], [], [], [])
-            p += [x for x, _ in blobs] + [d % parts for d in known["doc_id"].to_pylist()]
+            p += [x for x, _ in blobs] + [d % parts for d in known["row"].to_pylist()]
             none = [None] * len(blobs)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(p, pa.int32()),
-                    pa.array(doc + none + known["doc_id"].to_pylist(), pa.int64()),
+                    pa.array(doc + none + known["row"].to_pylist(), pa.int64()),
                     pa.array(at + none + known["span"].to_pylist(), pa.int64()),
                     pa.array(text + [None] * (len(p) - len(text)), pa.binary()),
                     pa.array([None] * len(text) + [b for _, b in blobs] + [None] * len(known), pa.binary()),
                 ],
-                ["part", "doc_id", "at", "text", "windows"],
+                ["part", "row", "at", "text", "windows"],
             )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -202,7 +203,7 @@ def border_spans(asked: DataFrame, length: int, parts: int) -> DataFrame:
         windows = [np.frombuffer(b.as_py(), WINDOW) for b in blobs]
         if sent.num_rows:
             batch = pa.RecordBatch.from_arrays([pa.array(range(sent.num_rows), pa.int64()), pa.array(sent["text"].to_pylist(), pa.binary())], ["i", "text"])
-            docs, places, powers = sent["doc_id"].to_numpy(), sent["at"].to_numpy(), Powers()
+            docs, places, powers = sent["row"].to_numpy(), sent["at"].to_numpy(), Powers()
             for first, _, data, offsets in text_chunks(batch):
                 hashed = Substrings(data, powers).every(length)
                 starts = np.flatnonzero(np.arange(length, len(data) + 1) <= np.repeat(offsets[1:], np.diff(offsets))[: len(hashed)])
@@ -211,29 +212,44 @@ def border_spans(asked: DataFrame, length: int, parts: int) -> DataFrame:
                 some["key"], some["doc"], some["at"] = hashed[starts], docs[first + row], places[first + row] + starts - offsets[row]
                 windows.append(some)
         _, again = repeated_windows(np.concatenate(windows)) if windows else (None, np.empty(0, WINDOW))
-        return pa.concat_tables([joined_runs(again), pa.table({"doc_id": known["doc_id"], "span": known["at"]})])
+        return pa.concat_tables([joined_runs(again), pa.table({"row": known["row"], "span": known["at"]})])
 
-    schema = "part int, doc_id long, at long, text binary, windows binary"
-    return asked.select("doc_id", "text", "asks").mapInArrow(send, schema).groupBy("part").applyInArrow(compare, SPANS)
+    schema = "part int, row long, at long, text binary, windows binary"
+    return asked.select("row", "text", "asks").mapInArrow(send, schema).groupBy("part").applyInArrow(compare, SPANS)
 
 
-def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def in_order(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Number the rows by id, and by a hash of the text where ids repeat.
+
+    Returns row (its number, with gaps), text, and rest, which holds the id and the carried
+    columns.  Rows without an id come last.
+    """
+    rest = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *[F.col(f"`{c}`") for c in carried])
+    rows = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), rest.alias("rest"), F.monotonically_increasing_id().alias("came"))
+    # Equal rows differ in where they came from, so that many of them are sorted in parts too.
+    rows = rows.orderBy(F.asc_nulls_last("rest.doc_id"), F.xxhash64("text"), "came")
+    # Written once: the numbers depend on how the rows were dealt out.
+    return rewritten(rows.select(F.monotonically_increasing_id().alias("row"), "text", "rest"), "ordered_texts")
+
+
+def without_repeats(docs: DataFrame, length: int = 100, carried: Sequence[str] = ()) -> DataFrame:
     """Remove every byte that lies in a ``length``-byte string which also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one.  Strings
     may overlap, never cross documents, and are judged on the input.  Returns doc_id,
-    n_bytes, removed (array of start and end, in bytes, of the maximal removed runs) and
-    kept (the other bytes, which may no longer be whole characters).  Null texts are empty.
-    Ids are taken to be distinct; rows without one are left out.
+    n_bytes, removed (array of start and end, in bytes, of the maximal removed runs), kept
+    (the other bytes, which may no longer be whole characters) and the ``carried`` columns.
+    Null texts are empty.  Every row gives one row: rows that repeat an id are documents of
+    their own, of which one comes first.  Rows without an id are left out.
     """
     if not 2 <= length <= 250:
         raise ValueError("length must be from 2 to 250")
-    texts = id_and_text(docs).where("doc_id is not null")
+    texts = in_order(docs.where("doc_id is not null"), carried)
     parts = shuffle_width(docs.sparkSession)
     runs = rewritten(run_spans(texts, length, parts), "repeated_runs")
-    waiting = runs.where(F.col("span").bitwiseAND(3) != REPEATED).groupBy("doc_id").agg(F.collect_list("span").alias("asks"))
-    borders = border_spans(texts.join(waiting, "doc_id"), length, parts)
-    repeated = runs.where(F.col("span").bitwiseAND(3) == REPEATED).union(borders).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    waiting = runs.where(F.col("span").bitwiseAND(3) != REPEATED).groupBy("row").agg(F.collect_list("span").alias("asks"))
+    borders = border_spans(texts.join(waiting, "row"), length, parts)
+    repeated = runs.where(F.col("span").bitwiseAND(3) == REPEATED).union(borders).groupBy("row").agg(F.collect_list("span").alias("spans"))
 
     def cut(batches):
         for batch in batches:
@@ -251,7 +267,9 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 removed.append([{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist())])
                 kept.append(data[keep].tobytes())
             runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, runs), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, runs), pa.array(kept, pa.binary())], ["rest", "n_bytes", "removed", "kept"])
 
-    marked = texts.join(repeated, "doc_id", "left").select("doc_id", "text", "spans")
-    return marked.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    marked = texts.join(repeated, "row", "left").select("rest", "text", "spans")
+    run = T.StructType().add("start", T.LongType()).add("end", T.LongType())
+    schema = T.StructType([texts.schema["rest"]]).add("n_bytes", T.LongType()).add("removed", T.ArrayType(run)).add("kept", T.BinaryType())
+    return marked.mapInArrow(cut, schema).select("rest.doc_id", "n_bytes", "removed", "kept", *[F.col("rest")[c].alias(c) for c in carried])

@@ -110,6 +110,14 @@ def test_repeats_of_odd_rows(odd, none):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_repeats_keep_one_of_repeated_rows(spark):
+    long, other = "".join(map(str, range(100))), "".join(map(str, range(900, 800, -1)))
+    rows = [(1, long, "x"), (1, long, "x"), (2, "short", "y"), (2, "short", "y"), (3, other, "z"), (3, "another text", "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, spans string").repartition(3)
+    found = sorted((r.doc_id, bytes(r.kept).decode(), r.spans) for r in repeats.without_repeats(df, carried=["spans"]).collect())
+    assert found == sorted([(1, "", "x"), *rows[1:]])
+
+
 def grouped(docs: list[tuple[int, str | None]], width: int, percent: int) -> dict:
     """By comparing every pair of sets."""
     sets = {}
@@ -148,6 +156,15 @@ def test_similar_groups_of_odd_rows(odd, none):
     assert jaccard.similar_groups(none).count() == 0
 
 
+def test_near_copies_of_repeated_ids(spark):
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven", "red green blue white black")
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, a.upper()), (4, c), (5, ""), (5, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in jaccard.one_of_each_group(df).collect()]
+    assert len(kept) == 4 and (1, a) in kept and (5, "") in kept and {t for _, t in kept} == {a, b, c, ""}
+    assert sorted(r.doc_id for r in jaccard.similar_groups(df).collect()) == [i for i, _ in rows]
+
+
 def test_fingerprints_of_edited_texts(spark, odd, none):
     found = {r.doc_id: r for r in fingerprints.edit_fingerprints(odd).collect()}
     texts = [t or "" for t in ODD_TEXTS]
