@@ -181,9 +181,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     A null or empty text, or one without words, links with nothing.  Every row gives one row.
     Rows with the same id and different texts are grouped each by its own text; all but one
-    of these texts count as a made number from 2^62 on.  A null id is left out.
+    of these texts count as a made number from 2^62 on, and so does a text without an id.
+    A row with neither id nor words has a null component_id.
     """
-    return grouped_keys(with_keys(docs.where("doc_id is not null")), width, percent).drop("key")
+    return grouped_keys(with_keys(docs), width, percent).drop("key")
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -240,11 +240,11 @@ def without_repeats(docs: DataFrame, length: int = 100, carried: Sequence[str] =
     n_bytes, removed (array of start and end, in bytes, of the maximal removed runs), kept
     (the other bytes, which may no longer be whole characters) and the ``carried`` columns.
     Null texts are empty.  Every row gives one row: rows that repeat an id are documents of
-    their own, of which one comes first.  Rows without an id are left out.
+    their own, of which one comes first, and rows without an id come after all others.
     """
     if not 2 <= length <= 250:
         raise ValueError("length must be from 2 to 250")
-    texts = in_order(docs.where("doc_id is not null"), carried)
+    texts = in_order(docs, carried)
     parts = shuffle_width(docs.sparkSession)
     runs = rewritten(run_spans(texts, length, parts), "repeated_runs")
     waiting = runs.where(F.col("span").bitwiseAND(3) != REPEATED).groupBy("row").agg(F.collect_list("span").alias("asks"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabinsight.llm import bpe, fingerprints, jaccard, mixing, quality, repeats, token_counts, toxicity, url_rules
 from tabinsight.llm.vocabulary import SPLIT_PATTERN, read_merges, read_ranks
 
@@ -118,6 +119,21 @@ def test_repeats_keep_one_of_repeated_rows(spark):
     assert found == sorted([(1, "", "x"), *rows[1:]])
 
 
+def test_corpus_stages_keep_rows_without_id(spark):
+    a, b = "".join(map(str, range(100))), "".join(f"{i} " for i in range(900, 800, -1))
+    rows = [(None, a, "x"), (1, a, "x"), (None, b, "y"), (None, b, "y"), (None, "short", None), (None, None, "z"), (None, None, "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    cut = sorted((r.doc_id or 0, r.n_bytes, len(r.kept)) for r in repeats.without_repeats(df).collect())
+    assert cut == sorted([(0, len(a), 0), (1, len(a), len(a)), (0, len(b), 0), (0, len(b), len(b)), (0, 5, 5), (0, 0, 0), (0, 0, 0)])
+    groups = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.similar_groups(df).collect()]
+    assert len(groups) == len(rows) and groups.count((None, 1, 1)) == 1 and groups.count((None, 0, None)) == 2
+    assert len({c for i, n, c in groups if n == 96}) == 1
+    left = corpus_pipeline.drop_near_copies(spark, df.withColumn("n_chars", F.length("text").cast("long")), "")
+    left = corpus_pipeline.cut_repeated_passages(spark, left, "")
+    order = lambda found: sorted(found, key=str)
+    assert order(tuple(r)[:3] for r in left.collect()) == order([(1, a, "x"), (None, b, "y"), (None, "short", None), (None, "", "z"), (None, "", "z")])
+
+
 def grouped(docs: list[tuple[int, str | None]], width: int, percent: int) -> dict:
     """By comparing every pair of sets."""
     sets = {}
