@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.llm import bpe, fingerprints, jaccard, mixing, neighbours, quality, repeats, token_counts, toxicity, url_rules
+from tabinsight.llm import bpe, fingerprints, jaccard, mixing, neighbours, quality, repeats, secrets, token_counts, toxicity, url_rules
 
 #: What the crawl may keep: (verdict, host and path).
 URL_RULES = [
@@ -86,3 +86,17 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.without_repeats(table(spark, data_dir, "documents"), length=100)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each form, and where all of them are."""
+    found = secrets.with_secrets(table(spark, data_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.FORMS]
+    return found.select("doc_id", *counts, F.sha2(joined(of(*secrets.FORMS)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
