@@ -198,7 +198,7 @@ def _tuning_rows(spark, data_dir, folds, depths, rounds, name_of) -> DataFrame:
     best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
     rows = [
         (name_of(d, r), d, r, float(m), i == best, None, None, None)
-        for i, ((d, r, _p), m) in enumerate(zip(points, metrics))
+        for i, ((d, r), m) in enumerate(zip(points, metrics))
     ]
     grid = spark.createDataFrame(
         rows, "grid_point string, max_depth int, rounds int, cv_rmse double, chosen boolean, rmse double, mae double, r2 double"
