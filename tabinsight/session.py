@@ -9,9 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Step folders written since the innermost running ``tidied`` function began.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for this library's persisted artefacts.
@@ -58,9 +64,42 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(f"{work_dir(df.sparkSession)}/steps/{name}")
     df.write.parquet(path)
+    if _steps.get() is not None:
+        _steps.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidied(build: Callable) -> Callable:
+    """Decorate a function that returns one frame, or a tuple of frames, made in steps.
+
+    When it returns, the folders that its steps wrote are removed, but for those that the
+    returned frames read.  Only folders written during this very call are ever removed.
+    """
+
+    @wraps(build)
+    def call(*args, **kwargs):
+        outer, own = _steps.get(), []
+        token = _steps.set(own)
+        try:
+            result = build(*args, **kwargs)
+        finally:
+            _steps.reset(token)
+        frames = [result] if isinstance(result, DataFrame) else result
+        # Every run folder's name ends in digits of its own.
+        read = {part[-32:] for frame in frames for file in frame.inputFiles() for part in file.split("/")}
+        spark = frames[0].sparkSession
+        for path in own:
+            if path[-32:] in read:
+                if outer is not None:
+                    outer.append(path)
+            else:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return call
+
+
 def fresh_dir(base: str) -> str:
     """A folder name under ``base`` that no earlier run used.
 
