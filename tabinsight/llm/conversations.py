@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabinsight.llm.texts import rewritten
 from tabinsight.llm.trees import subtree_totals
 from tabinsight.operators.ranking import with_positions
+from tabinsight.session import written_once
 
 #: Turns of one conversation that are summed in one go.
 SUMMED_TOGETHER = 10_000
@@ -82,7 +82,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     saved_words: for every node of the subtree the words of its last turn, times the
     conversations that share it but one.  No conversations give no nodes.
     """
-    rows = rewritten(beginnings(turns), "beginnings")
+    rows = written_once(beginnings(turns), "beginnings")
     members = rows.where("depth = 1").select("conv_id")
     silent = members.limit(0)
     if conversations is not None:
@@ -94,13 +94,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     top = members.union(silent).agg(*numbers).where("n_convs > 0")
     top = top.select(F.lit(TOP).alias("prefix"), F.lit(None).cast("string").alias("parent"), F.lit(0).cast("long").alias("depth"), F.lit(0).cast("long").alias("words"), "n_convs", "conv_id")
     nodes = rows.groupBy("prefix", "parent", "depth", "words").agg(*numbers).union(top)
-    nodes = rewritten(nodes.withColumn("id", F.monotonically_increasing_id()), "trie")
+    nodes = written_once(nodes.withColumn("id", F.monotonically_increasing_id()), "trie")
 
     above = nodes.select(F.col("prefix").alias("_prefix"), F.col("id").alias("parent_id"), F.col("conv_id").alias("parent_conv_id"))
     below = nodes.groupBy(F.col("parent").alias("_parent")).agg(F.count("*").alias("n_children"))
     tree = nodes.join(above, F.col("parent") == F.col("_prefix"), "left").join(below, F.col("prefix") == F.col("_parent"), "left")
     tree = tree.withColumn("n_children", F.coalesce("n_children", F.lit(0)))
-    tree = rewritten(tree.drop("_prefix", "_parent", "parent"), "linked_trie")
+    tree = written_once(tree.drop("_prefix", "_parent", "parent"), "linked_trie")
     own = tree.select("id", F.col("parent_id").alias("parent"), "depth", (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_words"))
     totals = subtree_totals(own, ["n_leaves", "saved_words"])
     columns = ["prefix", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_words"]

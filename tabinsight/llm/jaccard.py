@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tabinsight.llm.components import components
 from tabinsight.llm.rolling import Powers, Substrings, mix
-from tabinsight.llm.texts import id_and_text, rewritten, shuffle_width, text_chunks
+from tabinsight.llm.texts import id_and_text, packed, text_chunks, unpacked_columns
+from tabinsight.session import tidied, written_once
 
 #: Counters for how common shingles are; they only set an order, so sharing one is harmless.
 COUNTERS = 1 << 20
@@ -95,7 +96,7 @@ def with_keys(docs: DataFrame) -> DataFrame:
     texts = id_and_text(docs)
     several = texts.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("one"), F.max(F.xxhash64("text")).alias("last"))
     # Few ids, if any, have several texts; written, Spark knows that.
-    several = rewritten(several.where("one < last").select(F.col("doc_id").alias("_id"), F.col("one").alias("_one")), "ids_of_several_texts")
+    several = written_once(several.where("one < last").select(F.col("doc_id").alias("_id"), F.col("one").alias("_one")), "ids_of_several_texts")
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     made = F.xxhash64("doc_id", text).bitwiseAND(MADE_KEYS - 1).bitwiseOR(MADE_KEYS)
     met = docs.join(several, docs["doc_id"].cast("long") == F.col("_id"), "left")
@@ -156,7 +157,7 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     bundles = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("bundles"))
     others = pairs.join(bundles, "a").select(F.col("b").alias("key"), "a", F.pmod(F.xxhash64("b"), F.col("bundles")).alias("bundle"))
     firsts = bundles.select(F.col("a").alias("key"), "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bundles") - 1)).alias("bundle"))
-    wanted = rewritten(others.union(firsts), "texts_to_compare")
+    wanted = written_once(others.union(firsts), "texts_to_compare")
 
     def compare(table: pa.Table) -> pa.Table:
         a, linked = table["a"][0].as_py(), []
@@ -175,6 +176,7 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return texts.join(wanted, "key").select("a", "bundle", "key", "text").groupBy("a", "bundle").applyInArrow(compare, "a long, b long")
 
 
+@tidied
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of
     ``percent`` or more: doc_id, n_shingles, component_id (smallest id reachable by links).
@@ -184,37 +186,40 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     of these texts count as a made number from 2^62 on, and so does a text without an id.
     A row with neither id nor words has a null component_id.
     """
-    return grouped_keys(with_keys(docs), width, percent).drop("key")
+    return grouped_keys(with_keys(docs.select("doc_id", "text")), width, percent).drop("key")
 
 
+@tidied
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the text with the smallest id
     stays, and of rows that repeat id and text one.  Rows with neither id nor words all stay."""
+    read = ("doc_id", "text")
+    rows = packed(docs, read)
     bare = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").cast("string"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    keyed = with_keys(docs.where(~bare))
+    keyed = with_keys(rows.where(~bare))
     copies = grouped_keys(keyed, width, percent).where("component_id != key").select("key")
-    return keyed.dropDuplicates(["key"]).join(copies, "key", "left_anti").select(docs.columns).union(docs.where(bare))
+    return keyed.dropDuplicates(["key"]).join(copies, "key", "left_anti").select(rows.columns).union(rows.where(bare)).select(unpacked_columns(docs, read))
 
 
 def grouped_keys(keyed: DataFrame, width: int, percent: int) -> DataFrame:
     """``similar_groups`` of documents with keys; component_id is the group's smallest key."""
     texts = keyed.select("key", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
-    sets = rewritten(shingle_sets(texts, width, percent), "shingle_sets")
+    sets = written_once(shingle_sets(texts, width, percent), "shingle_sets")
     # Many rows without an id can have one text; it is compared once.
     texts = texts.where("doc_id is not null").union(texts.where("doc_id is null").dropDuplicates(["key"])).select("key", "text")
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("key").alias("key"))
-    one_each = rewritten(sets.drop("doc_id").dropDuplicates(["key"]).join(classes.select("key"), "key", "left_semi"), "distinct_sets")
+    one_each = written_once(sets.drop("doc_id").dropDuplicates(["key"]).join(classes.select("key"), "key", "left_semi"), "distinct_sets")
     tokens = one_each.select("key", "n", F.posexplode("prefix").alias("place", "token"))
 
     # The document with the earliest place for a shingle has the fewest rare ones of its own.
     hub = F.min(F.struct(F.col("place"), F.col("key"), F.col("n"))).alias("hub")
     shared = tokens.groupBy("token").agg(F.count("*").alias("docs"), hub).where("docs > 1")
-    rows = rewritten(tokens.join(shared, "token"), "shared_shingles")
+    rows = written_once(tokens.join(shared, "token"), "shared_shingles")
     room = F.least(F.col("n") - F.col("place"), F.col("hub.n") - F.col("hub.place"))
     near = rows.where((F.col("key") != F.col("hub.key")) & could_be_alike(percent, F.col("n"), F.col("hub.n"), room))
     stars = near.select(F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct()
-    links = rewritten(compared(sketched(stars, one_each, percent), texts, width, percent), "links_to_hubs")
-    groups = rewritten(components(links), "first_groups")
+    links = written_once(compared(sketched(stars, one_each, percent), texts, width, percent), "links_to_hubs")
+    groups = written_once(components(links), "first_groups")
 
     # Shingles that still join different groups: bundles of equal group, size and place.
     labelled = rows.join(groups, rows.key == groups.id, "left").select("token", "key", "n", "place", F.coalesce("component", "key").alias("label"))
@@ -235,4 +240,6 @@ def grouped_keys(keyed: DataFrame, width: int, percent: int) -> DataFrame:
     found = components(links.union(more)).select(F.col("id").alias("first"), "component")
     first = classes.select("digest", "n", F.col("key").alias("first")).join(found, "first", "left")
     groups = first.select("digest", "n", F.coalesce("component", "first").alias("component_id"))
-    return sets.join(groups, ["digest", "n"], "left").select("key", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", F.when(F.col("doc_id").isNotNull(), F.col("key"))).alias("component_id"))
+    component = F.coalesce("component_id", F.when(F.col("doc_id").isNotNull(), F.col("key")))
+    found = sets.join(groups, ["digest", "n"], "left").select("key", "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    return written_once(found, "similar_groups")

@@ -77,22 +77,26 @@ def mixed(
 ) -> DataFrame:
     """Draw documents so that the sources' tokens come close to the mixed weights.
 
-    Keeps the columns of ``docs`` and adds ``pass`` (from 0) and ``place``, a hash to sort a
-    pass by.  A document comes once in every pass that reaches it.  ``budget_share`` is the
-    tokens drawn as a share of all; ``whole`` draws more, so that every document comes at
-    least once; ``size`` is a document's tokens (default: words, one at
-    least).  A null source is a source of its own.  Repeated rows are documents of their own
+    Keeps the columns of ``docs`` and adds ``pass`` (from 0) and ``place``, a number to sort a
+    pass by; columns that had these names are left out.  A document comes once in every pass
+    that reaches it.  ``budget_share`` is the tokens drawn as a share of all; ``whole`` draws
+    more, so that every document comes at least once; ``size`` is a document's tokens (default:
+    words, one at least).  A null source is a source of its own.  Repeated rows are documents of their own
     that share their fate.  An empty table gives an empty one.
     """
-    names = {c: f"_mix_{c}" for c in ("source", "block", "tokens", "times", "pass_", "place", "order", "before", "left", "key")}
     words = F.greatest(F.lit(1), F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")))
-    source, block, tokens = names["source"], names["block"], names["tokens"]
-    # An own column name for every helper, so that the caller's columns never clash.
-    sized = docs.withColumns({source: F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null")), tokens: (words if size is None else size).cast("long"), names["key"]: F.coalesce(F.col(id_col).cast("string"), F.lit(""))})
-    shares = {r[0]: r for r in sized.groupBy(source).agg(F.sum(tokens), F.count("*")).collect()}
+    # The caller's columns travel in one of their own, so that their names never clash.
+    sized = docs.select(
+        F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null")).alias("s"),
+        F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"),
+        (words if size is None else size).cast("long").alias("tokens"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+    )
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("pass", "place")]
+    shares = {r[0]: r for r in sized.groupBy("s").agg(F.sum("tokens"), F.count("*")).collect()}
     totals = {s: r[1] for s, r in shares.items() if r[1] > 0}
     if not totals:
-        return docs.limit(0).withColumns({"pass": F.lit(0), "place": F.lit(0).cast("long")})
+        return sized.limit(0).select(*kept, F.lit(0).alias("pass"), F.lit(0).cast("long").alias("place"))
     budget = budget_share * sum(totals.values())
     weights = weights_at(totals, mixing_exponent(totals, budget, whole, entropy_share, most_passes))
     budget = most_repeated(totals, weights, budget, whole)[0]
@@ -101,18 +105,21 @@ def mixed(
         [(s, round(budget * weights[s] / n, 9), math.ceil(shares[s][2] / BLOCK_DOCS)) for s, n in totals.items()], "s string, passes double, blocks long"
     )
     # One row per source, so it is as small as the list of sources.
-    blocked = sized.join(F.broadcast(plan), F.col(source) == F.col("s")).withColumn(block, F.pmod(F.xxhash64(names["key"], F.lit(seed)), F.col("blocks")))
+    blocked = sized.join(F.broadcast(plan), "s").withColumn("block", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks")))
 
     # The last pass takes blocks in its own order until the budget is spent ...
+    order = lambda turn: F.xxhash64(F.lit(seed), turn, F.col("block"))
     rest = F.col("passes") - F.floor("passes")
-    per_block = blocked.groupBy(source, block).agg(F.sum(tokens).alias("n"), F.first("passes").alias("passes"))
-    shuffled = Window.partitionBy(source).orderBy(F.xxhash64(F.lit(seed), F.floor("passes"), block), block)
-    reached = per_block.withColumn("end", F.sum("n").over(shuffled)).withColumn("all", F.sum("n").over(Window.partitionBy(source)))
+    per_block = blocked.groupBy("s", "block").agg(F.sum("tokens").alias("n"), F.first("passes").alias("passes"))
+    shuffled = Window.partitionBy("s").orderBy(order(F.floor("passes").cast("int")), "block")
+    reached = per_block.withColumn("end", F.sum("n").over(shuffled)).withColumn("all", F.sum("n").over(Window.partitionBy("s")))
     share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (rest * F.col("all") - (F.col("end") - F.col("n"))) / F.col("n")))
-    cuts = reached.select(F.col(source).alias("s2"), F.col(block).alias("b2"), share.alias("share"))
-    drawn = blocked.join(cuts, (F.col(source) == F.col("s2")) & (F.col(block) == F.col("b2")))
+    drawn = blocked.join(reached.select("s", "block", share.alias("share")), ["s", "block"])
     # ... and of the block where that happens, the documents with the smallest hashes.
-    luck = F.pmod(F.xxhash64(F.lit(seed + 1), names["key"]), F.lit(1 << 40)) / float(1 << 40)
+    luck = F.pmod(F.xxhash64(F.lit(seed + 1), "key"), F.lit(1 << 40)) / float(1 << 40)
     times = F.floor("passes").cast("int") + (luck < F.col("share")).cast("int")
     out = drawn.withColumn("pass", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))))
-    return out.withColumn("place", F.xxhash64(F.lit(seed), "pass", block, names["key"])).select(*[F.col(f"`{c}`") for c in docs.columns], "pass", "place")
+    # A pass goes from block to block, and through each block in an order of its own.
+    within = F.xxhash64(F.lit(seed), "pass", "key").bitwiseAND((1 << 32) - 1)
+    out = out.withColumn("place", order(F.col("pass")).bitwiseAND(-1 << 32).bitwiseOR(within))
+    return out.select(*kept, "pass", "place")

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabinsight.llm.texts import id_and_text, rewritten
+from tabinsight.llm.texts import id_and_text
+from tabinsight.session import written_once
 
 #: Fourier features, and with them the side of the normal equations.
 FEATURES = 256
@@ -158,5 +159,5 @@ def quality(stats: DataFrame, model: dict) -> DataFrame:
 
 def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit on the labelled documents and score them all; texts are read once."""
-    stats = rewritten(text_statistics(docs), "text_statistics")
+    stats = written_once(text_statistics(docs), "text_statistics")
     return quality(stats, fit_quality(stats, labels))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabinsight.llm.rolling import Powers, Substrings
-from tabinsight.llm.texts import rewritten, shuffle_width, text_chunks
+from tabinsight.llm.texts import text_chunks
+from tabinsight.session import tidied, written_once
 
 #: Bytes whose hash chooses a position, as a share of the window.
 SAMPLED_SHARE = 0.32
@@ -33,8 +34,12 @@ PIECE_BITS = 20
 #: A sampled position: hash of its bytes, hash of all text its windows cover, document,
 #: first window and number of windows.
 RUN = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("n", "<u1")])
-#: A window: hash, document, place.
-WINDOW = np.dtype([("key", "<u8"), ("doc", "<i8"), ("at", "<u4")])
+#: A window: hash, hash of its first half, document, place.
+WINDOW = np.dtype([("key", "<u8"), ("half", "<u8"), ("doc", "<i8"), ("at", "<u4")])
+#: Bytes of text whose samples are sorted together.
+SORTED_TOGETHER = 16 << 20
+#: Numbers of rows that have no id to themselves start here, so they come after all others.
+MADE_ROWS = 1 << 62
 
 
 def pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -116,11 +121,29 @@ def run_spans(texts: DataFrame, length: int, parts: int) -> DataFrame:
                 rows, doc = np.empty(len(at), RUN), np.searchsorted(offsets, at, "right") - 1
                 rows["key"], rows["text"], rows["doc"], rows["at"], rows["n"] = key, text, ids[doc], at - offsets[doc] + places[doc], n
                 found.append(rows)
-            out = list(dealt(np.concatenate(found), parts)) if found else []
-            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in out], pa.int32()), pa.array([b for _, b in out], pa.binary())], ["part", "rows"])
+            # Of equal texts in a batch only the first is passed on, however common they are.
+            rows = np.concatenate(found) if found else np.empty(0, RUN)
+            order = np.lexsort((rows["at"], rows["doc"], rows["text"], rows["key"]))
+            again = np.zeros(len(rows), bool)
+            again[order[1:]] = (np.diff(rows["key"][order]) == 0) & (np.diff(rows["text"][order]) == 0)
+            known = rows[again]
+            out, known = list(dealt(rows[~again], parts)), packed_spans(known["doc"], known["at"], known["n"], REPEATED)
+            n, m = len(out), len(known)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([p for p, _ in out] + (known["row"].to_numpy() % parts).tolist(), pa.int32()),
+                    pa.array([b for _, b in out] + [None] * m, pa.binary()),
+                    *[pa.concat_arrays([pa.nulls(n, pa.int64()), *known[c].chunks]) for c in ("row", "span")],
+                ],
+                ["part", "rows", "row", "span"],
+            )
 
     def decide(table: pa.Table) -> pa.Table:
-        rows = np.concatenate([np.frombuffer(b.as_py(), RUN) for b in table["rows"]])
+        sent = pa.compute.is_valid(table["rows"])
+        known = table.filter(pa.compute.invert(sent)).select(["row", "span"])
+        rows = np.concatenate([np.empty(0, RUN), *(np.frombuffer(b.as_py(), RUN) for b in table.filter(sent)["rows"])])
+        if not len(rows):
+            return known
         rows = rows[np.lexsort((rows["at"], rows["doc"], rows["text"], rows["key"]))]
         new_key = np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]])
         first = new_key | np.concatenate([[True], rows["text"][1:] != rows["text"][:-1]])
@@ -131,15 +154,16 @@ def run_spans(texts: DataFrame, length: int, parts: int) -> DataFrame:
         ask = first & (texts_of_row > 1)
         state = np.where(texts_of_row[ask] > COMPARED_TOGETHER, SINGLY, TOGETHER)
         ask = rows[ask]
-        return pa.concat_tables([packed_spans(again["doc"], again["at"], again["n"], REPEATED), packed_spans(ask["doc"], ask["at"], ask["n"], state)])
+        return pa.concat_tables([known, packed_spans(again["doc"], again["at"], again["n"], REPEATED), packed_spans(ask["doc"], ask["at"], ask["n"], state)])
 
-    return texts.mapInArrow(sample, "part int, rows binary").groupBy("part").applyInArrow(decide, SPANS)
+    return texts.mapInArrow(sample, "part int, rows binary, row long, span long").groupBy("part").applyInArrow(decide, SPANS)
 
 
 def repeated_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split windows into the first of each text and the others."""
-    windows = windows[np.lexsort((windows["at"], windows["doc"], windows["key"]))]
-    first = np.concatenate([[True], windows["key"][1:] != windows["key"][:-1]])[: len(windows)]
+    windows = windows[np.lexsort((windows["at"], windows["doc"], windows["half"], windows["key"]))]
+    new = (windows["key"][1:] != windows["key"][:-1]) | (windows["half"][1:] != windows["half"][:-1])
+    first = np.concatenate([[True], new])[: len(windows)]
     return windows[first], windows[~first]
 
 
@@ -172,7 +196,8 @@ def border_spans(asked: DataFrame, length: int, parts: int) -> DataFrame:
                     hashed = Substrings(part, powers)
                     if state == SINGLY:
                         rows = np.empty(n, WINDOW)
-                        rows["key"], rows["doc"], rows["at"] = hashed.every(length), doc, np.arange(at, at + n)
+                        rows["key"], rows["half"] = hashed.every(length), hashed.every(length // 2)[:n]
+                        rows["doc"], rows["at"] = doc, np.arange(at, at + n)
                         alone.append(rows)
                     else:
                         # The smallest hash in any window of the run is the one it sampled.
@@ -205,11 +230,12 @@ def border_spans(asked: DataFrame, length: int, parts: int) -> DataFrame:
             batch = pa.RecordBatch.from_arrays([pa.array(range(sent.num_rows), pa.int64()), pa.array(sent["text"].to_pylist(), pa.binary())], ["i", "text"])
             docs, places, powers = sent["row"].to_numpy(), sent["at"].to_numpy(), Powers()
             for first, _, data, offsets in text_chunks(batch):
-                hashed = Substrings(data, powers).every(length)
+                hashed, half = (Substrings(data, powers).every(size) for size in (length, length // 2))
                 starts = np.flatnonzero(np.arange(length, len(data) + 1) <= np.repeat(offsets[1:], np.diff(offsets))[: len(hashed)])
                 row = np.searchsorted(offsets, starts, "right") - 1
                 some = np.empty(len(starts), WINDOW)
-                some["key"], some["doc"], some["at"] = hashed[starts], docs[first + row], places[first + row] + starts - offsets[row]
+                some["key"], some["half"] = hashed[starts], half[starts]
+                some["doc"], some["at"] = docs[first + row], places[first + row] + starts - offsets[row]
                 windows.append(some)
         _, again = repeated_windows(np.concatenate(windows)) if windows else (None, np.empty(0, WINDOW))
         return pa.concat_tables([joined_runs(again), pa.table({"row": known["row"], "span": known["at"]})])
@@ -218,20 +244,26 @@ def border_spans(asked: DataFrame, length: int, parts: int) -> DataFrame:
     return asked.select("row", "text", "asks").mapInArrow(send, schema).groupBy("part").applyInArrow(compare, SPANS)
 
 
-def in_order(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Number the rows by id, and by a hash of the text where ids repeat.
+def with_rows(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Give every row a number that tells it apart: row, text, and rest, which holds the id and
+    the carried columns.
 
-    Returns row (its number, with gaps), text, and rest, which holds the id and the carried
-    columns.  Rows without an id come last.
+    The number is the id.  Where rows share an id, one of them has it; the others, and rows
+    without an id, get numbers above all ids.
     """
     rest = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *[F.col(f"`{c}`") for c in carried])
-    rows = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), rest.alias("rest"), F.monotonically_increasing_id().alias("came"))
-    # Equal rows differ in where they came from, so that many of them are sorted in parts too.
-    rows = rows.orderBy(F.asc_nulls_last("rest.doc_id"), F.xxhash64("text"), "came")
-    # Written once: the numbers depend on how the rows were dealt out.
-    return rewritten(rows.select(F.monotonically_increasing_id().alias("row"), "text", "rest"), "ordered_texts")
-
-
+    texts = docs.select(rest["doc_id"].alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), rest.alias("rest"))
+    # Few ids, if any, come more than once; written, Spark knows that.
+    shared = written_once(texts.where("row is not null").groupBy("row").count().where("count > 1").select(F.col("row").alias("id")), "shared_ids")
+    own = texts.where("row is not null").join(shared, F.col("row") == F.col("id"), "left_anti")
+    others = texts.join(shared, F.col("row") == F.col("id"), "left_semi").union(texts.where("row is null"))
+    others = written_once(others.orderBy("row", F.xxhash64("text")).withColumn("made", F.monotonically_increasing_id()), "rows_without_own_id")
+    first = others.where("row is not null").groupBy("row").agg(F.min("made").alias("first")).select("first")
+    numbered = others.join(first, F.col("made") == F.col("first"), "left")
+    return own.union(numbered.select(F.when(F.col("first").isNull(), F.col("made") + MADE_ROWS).otherwise(F.col("row")).alias("row"), "text", "rest"))
+
+
+@tidied
 def without_repeats(docs: DataFrame, length: int = 100, carried: Sequence[str] = ()) -> DataFrame:
     """Remove every byte that lies in a ``length``-byte string which also starts earlier.
 
@@ -239,17 +271,19 @@ def without_repeats(docs: DataFrame, length: int = 100, carried: Sequence[str] =
     may overlap, never cross documents, and are judged on the input.  Returns doc_id,
     n_bytes, removed (array of start and end, in bytes, of the maximal removed runs), kept
     (the other bytes, which may no longer be whole characters) and the ``carried`` columns.
-    Null texts are empty.  Every row gives one row: rows that repeat an id are documents of
-    their own, of which one comes first, and rows without an id come after all others.
+    Null texts are empty.  Every row gives one row: of rows that repeat an id one has its
+    place, and the others come after all documents, like rows without an id.
     """
     if not 2 <= length <= 250:
         raise ValueError("length must be from 2 to 250")
-    texts = in_order(docs, carried)
-    parts = shuffle_width(docs.sparkSession)
-    runs = rewritten(run_spans(texts, length, parts), "repeated_runs")
+    texts = with_rows(docs, carried)
+    n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = max(1, -(-n_bytes // SORTED_TOGETHER))
+    runs = written_once(run_spans(texts.select("row", "text"), length, parts), "repeated_runs")
     waiting = runs.where(F.col("span").bitwiseAND(3) != REPEATED).groupBy("row").agg(F.collect_list("span").alias("asks"))
-    borders = border_spans(texts.join(waiting, "row"), length, parts)
+    borders = border_spans(texts.select("row", "text").join(waiting, "row"), length, parts)
     repeated = runs.where(F.col("span").bitwiseAND(3) == REPEATED).union(borders).groupBy("row").agg(F.collect_list("span").alias("spans"))
+    repeated = written_once(repeated, "repeated_spans")
 
     def cut(batches):
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.llm.rolling import BASE, BASE_INVERSE, mix
-from tabinsight.llm.texts import rewritten
+from tabinsight.session import written_once
 
 #: Letters of a word: Latin ones, with accents.
 LETTERS = "A-Za-zÀ-ÿ"
@@ -158,11 +158,11 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
 
 def roots(forms: DataFrame) -> DataFrame:
     """Follow forms (word, form) to the last one: word, root.  Each turn doubles the steps."""
-    found = rewritten(forms.select("word", F.col("form").alias("root")), "roots")
+    found = written_once(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = found.select(F.col("word").alias("_word"), F.col("root").alias("_root"))
         met = found.join(further, F.col("root") == F.col("_word"), "left")
-        found = rewritten(met.select("word", F.coalesce("_root", "root").alias("root"), F.col("_root").isNotNull().alias("moved")), "roots")
+        found = written_once(met.select("word", F.coalesce("_root", "root").alias("root"), F.col("_root").isNotNull().alias("moved")), "roots")
         if found.where("moved").isEmpty():
             return found.select("word", "root")
         found = found.drop("moved")
@@ -179,11 +179,11 @@ def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2,
     words; no words give an empty result.  Only the column ``text`` is read, and repeated rows
     count as often as they come.
     """
-    words = rewritten(word_counts(docs, min_length).where(F.col("n") >= min_count), "words")
+    words = written_once(word_counts(docs, min_length).where(F.col("n") >= min_count), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word"))).alias("best")
     near = near_words(words, min_length).groupBy("word", "n").agg(F.count("*").alias("n_near"), best)
     likely = -F.col("best.n") >= times * F.col("n")
     near = near.select("word", "n_near", F.when(likely, F.col("best.word")).alias("form"), F.when(likely, -F.col("best.n")).alias("form_n"))
-    near = rewritten(near, "near_words")
+    near = written_once(near, "near_words")
     out = words.join(near, "word", "left").join(roots(near.where("form is not null")), "word", "left")
     return out.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.session import fresh_dir, work_dir
-
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, null texts as empty; other columns never matter."""
@@ -19,15 +17,16 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def rewritten(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back.
+def packed(docs: DataFrame, read: Sequence[str]) -> DataFrame:
+    """The columns that an operator reads, and all others in one column, ``rest``, so that their
+    names never clash with the operator's own."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in read]
+    return docs.select(*[F.col(f"`{c}`") for c in read], F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("rest"))
 
-    Later steps then start from files every executor can read, and Spark knows their
-    size.  The folder stays, because returned frames still read it.
-    """
-    path = fresh_dir(f"{work_dir(df.sparkSession)}/steps/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+def unpacked_columns(docs: DataFrame, read: Sequence[str]) -> list[Column]:
+    """The columns of ``docs``, in order, from rows that ``packed`` made of it."""
+    return [F.col(f"`{c}`") if c in read else F.col("rest")[f"c{i}"].alias(c) for i, c in enumerate(docs.columns)]
 
 
 def shuffle_width(spark: SparkSession) -> int:

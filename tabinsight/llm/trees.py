@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabinsight.llm.texts import rewritten
+from tabinsight.session import written_once
 
 
 def precedence(depth: Column) -> Column:
@@ -90,11 +90,11 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
         *[F.col(v).cast("long").alias(v) for v in values],
         *[F.lit(0).cast("long").alias(f"over_{v}") for v in values],
     )
-    live, whole, parts = rewritten(live, "tree"), [], []
+    live, whole, parts = written_once(live, "tree"), [], []
     while not live.isEmpty():
-        live = rewritten(raked(live, values), "raked_tree")
+        live = written_once(raked(live, values), "raked_tree")
         whole.append(live.where("done").select("id", *values))
-        live = rewritten(spliced(live.where("not done"), values), "spliced_tree")
+        live = written_once(spliced(live.where("not done"), values), "spliced_tree")
         parts.append(live.where("done").select("id", F.col("kids").alias("below"), *values))
         live = live.where("not done").drop("done")
     if not whole:
@@ -102,12 +102,12 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
 
     # Every spliced node leads to a raked one; each turn doubles the steps taken.
     whole, parts = reduce(DataFrame.union, whole), reduce(DataFrame.union, parts)
-    parts = rewritten(parts, "spliced_nodes")
+    parts = written_once(parts, "spliced_nodes")
     while True:
         next_ = parts.select(F.col("id").alias("_id"), F.col("below").alias("_below"), *[F.col(v).alias(f"_{v}") for v in values])
         met = parts.join(next_, F.col("below") == F.col("_id"), "left")
         sums = [(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values]
-        parts = rewritten(met.select("id", F.coalesce("_below", "below").alias("below"), *sums, F.col("_id").isNotNull().alias("moved")), "spliced_nodes")
+        parts = written_once(met.select("id", F.coalesce("_below", "below").alias("below"), *sums, F.col("_id").isNotNull().alias("moved")), "spliced_nodes")
         if parts.where("moved").isEmpty():
             break
         parts = parts.drop("moved")

@@ -281,3 +281,24 @@ def test_mixing_meets_its_targets(spark, odd, none):
     assert mixing.mixed(docs, whole=True).select("doc_id").distinct().count() == 6000
     assert mixing.mixed(odd, whole=True).select("doc_id").distinct().count() == len(ODD_TEXTS)
     assert mixing.mixed(none).count() == 0
+
+
+def test_stages_leave_other_columns_alone(spark):
+    """Columns named like the helpers of the operators come back with their own values."""
+    names = ["key", "kept", "removed", "n_bytes", "s", "passes", "blocks", "share", "b2", "pass", "place", "rest", "row", "n_chars"]
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices([f"word{k}" for k in range(500)], k=60)), "ab"[i % 2], "en", *[i * 100 + k for k in range(len(names))]) for i in range(40)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, source string, lang string", *[f"`{n}` long" for n in names]]))
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"))
+    stages = {
+        "toxicity": toxicity.without_toxic(docs, model, corpus_pipeline.TOXIC),
+        "near copies": corpus_pipeline.drop_near_copies(spark, docs, ""),
+        "repeated passages": corpus_pipeline.cut_repeated_passages(spark, docs, ""),
+        "source mix": corpus_pipeline.mix_sources(spark, docs, ""),
+    }
+    assert list(stages) == [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    for name, left in stages.items():
+        assert left.columns == docs.columns, name
+        found = {tuple(r) for r in left.drop("n_chars").collect()}
+        assert found == {r[:-1] for r in rows}, name
+    assert corpus_pipeline.cut_repeated_passages(spark, docs.drop("n_chars"), "").columns == docs.columns[:-1]
