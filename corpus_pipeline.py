@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tabinsight.llm import bpe, jaccard, mixing, repeats, toxicity
 from tabinsight.llm.jobs import table
-from tabinsight.llm.texts import rewritten
+from tabinsight.llm.texts import packed, unpacked_columns
+from tabinsight.session import written_once
 
 #: Toxicity scores from here on reject a document.
 TOXIC = 0.5
@@ -34,17 +35,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = repeats.without_repeats(docs, carried=others).where("n_bytes = 0 or length(kept) > 0")
+    read = ("doc_id", "text")
+    cut = repeats.without_repeats(packed(docs, read), carried=["rest"]).where("n_bytes = 0 or length(kept) > 0")
     # A cut can leave parts of a character at its ends: they are dropped.
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.size("removed") == 0, whole).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = cut.select("doc_id", text.alias("text"), "rest").select(unpacked_columns(docs, read))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the mix is even enough; none is lost."""
-    return mixing.mixed(docs, entropy_share=EVENNESS, whole=True).select(docs.columns)
+    """Repeat documents of small sources until the mix is even enough; none is lost.  They are
+    written in the order of training."""
+    read = ("doc_id", "source", "text")
+    mixed = mixing.mixed(packed(docs, read), entropy_share=EVENNESS, whole=True)
+    return mixed.orderBy("pass", "place").select(unpacked_columns(docs, read))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``sf_dir``."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = rewritten(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = written_once(stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return STAGES[-1][1](spark, docs, sf_dir)
