@@ -47,6 +47,12 @@ def latest_per_pair(forecasts: DataFrame, pair: Sequence[str] = PAIR) -> DataFra
     return agg.select(*pair, "forecast_id", "prediction", "scored_at", "n_versions")
 
 
+def current_predictions(forecasts: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
+    """(pair..., prediction): the latest prediction of each pair."""
+    f = forecasts.where(F.col("prediction").isNotNull()).withColumn("_key", recency_key())
+    return f.groupBy(*pair).agg(F.max_by("prediction", "_key").alias("prediction"))
+
+
 def actuals(table: DataFrame, id_col: str, target: str, labels: Sequence[str] = ()) -> DataFrame:
     """One row per id with a non-null target (repeated ids are identical copies)."""
     return table.select(id_col, target, *labels).where(F.col(target).isNotNull()).dropDuplicates([id_col])
@@ -57,6 +63,4 @@ def evaluated_pairs(
 ) -> DataFrame:
     """Current prediction of each pair joined to the actual target; pairs without a
     labelled row are left out."""
-    f = forecasts.where(F.col("prediction").isNotNull()).withColumn("_key", recency_key())
-    latest = f.groupBy(id_col, "model").agg(F.max_by("prediction", "_key").alias("prediction"))
-    return latest.join(actuals(table, id_col, target, labels), id_col)
+    return current_predictions(forecasts, (id_col, "model")).join(actuals(table, id_col, target, labels), id_col)

@@ -106,6 +106,23 @@ def with_positions(
     )
 
 
+def with_running_sums(df: DataFrame, order_by: str, within: str, values: Sequence[str]) -> DataFrame:
+    """Add ``run_<value>``: the sum of each value up to the row, in ``order_by`` order within
+    each group, which must have no ties.
+
+    The rows are cut into sorted ranges, so a group of any size is summed in parts; what the
+    parts before add up to is a table with a row per part and group.
+    """
+    cut = df.repartitionByRange(within, order_by).withColumn("_ti_part", F.spark_partition_id())
+    cut = written_once(cut, "ranges")
+    upto = Window.partitionBy("_ti_part", within).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(within).orderBy("_ti_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = cut.groupBy("_ti_part", within).agg(*[F.sum(v).alias(f"_ti_{v}") for v in values])
+    parts = parts.select("_ti_part", within, *[F.coalesce(F.sum(f"_ti_{v}").over(before), F.lit(0)).alias(f"_ti_{v}") for v in values])
+    summed = join_keys(cut.withColumns({f"run_{v}": F.sum(v).over(upto) for v in values}), parts, ["_ti_part", within])
+    return summed.withColumns({f"run_{v}": F.col(f"run_{v}") + F.col(f"_ti_{v}") for v in values}).drop("_ti_part", *[f"_ti_{v}" for v in values])
+
+
 def rank_rows(
     df: DataFrame, order_by: Sequence[Column], within: Sequence[str] = (), rank_col: str = "rank"
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import round_measure
 from tabinsight.operators.ranking import join_keys, rank_rows, top_k
+from tabinsight.session import written_once
 
 
 def long_keys(df: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -120,3 +121,25 @@ def segment_report(df: DataFrame, keys: Sequence[str], target: str, k: int = 10,
     # ``best`` has at most one row.
     out = join_keys(top, F.broadcast(best), keys, "left")
     return out.select("rank", *keys, "n", "avg_revenue", F.coalesce(F.col("is_best"), F.lit(False)).alias("is_best"))
+
+
+def shrunken_means(df: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+    """Segment means drawn towards the overall mean, more so the fewer rows speak for them.
+
+    Returns keys, n, avg_revenue, weight and shrunken_mean for segments with values.  The weight
+    of a segment's own mean compares how much segments differ from each other with how much
+    rows differ within them, both estimated from all rows.  Null and NaN values are left out.
+    """
+    values = df.where(F.col(target).isNotNull() & ~F.isnan(target))
+    t = F.col(target)
+    found = values.groupBy(*keys).agg(F.count("*").alias("n"), F.avg(t).alias("avg_revenue"), (F.var_pop(t) * F.count("*")).alias("spread"))
+    found = written_once(found, "segments")
+    n, m = F.col("n"), F.col("avg_revenue")
+    total, k, overall, sizes, spread = found.agg(F.sum("n"), F.count("*"), F.sum(n * m) / F.sum("n"), F.sum(n * n) / F.sum("n"), F.sum("spread")).first()
+    within = between = 0.0
+    if k > 1 and total > k:
+        within = spread / (total - k)
+        apart = found.agg(F.sum(n * (m - overall) * (m - overall))).first()[0]
+        between = max(0.0, (apart - (k - 1) * within) / (total - sizes))
+    weight = F.lit(between) / (between + within / n) if between > 0 else F.lit(0.0)
+    return found.select(*keys, "n", m, weight.alias("weight"), (F.lit(overall) + weight * (m - F.lit(overall))).alias("shrunken_mean"))

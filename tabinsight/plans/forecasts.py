@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tabinsight.operators import evaluation as ev
 from tabinsight.operators import forecasts as fc
+from tabinsight.operators.ranking import with_positions
 from tabinsight.plans.tables import forecasts, openings, restaurants
+from tabinsight.session import fresh_dir, work_dir
 from tabinsight.spec import FORECAST_MODEL_ORDER, RESTAURANTS
 
 TARGET = RESTAURANTS.target
@@ -78,6 +80,30 @@ def segment_predictions(spark: SparkSession, data_dir: str, model: str = "tuned_
     )
 
 
+def opening_revenue_ranges(spark: SparkSession, data_dir: str, model: str = "tuned_gbt", level: int = 90) -> DataFrame:
+    """A revenue range around each new restaurant's current forecast, wide enough to have held
+    for ``level`` percent of the known restaurants.
+
+    The margin is one order statistic of their relative errors, found by an exact sort in
+    parts.  Openings without a forecast are listed in the work folder.
+    """
+    log = forecasts(spark, data_dir).where(F.col("model") == model)
+    current = fc.current_predictions(log, ["restaurant_id"]).where((F.col("prediction") > 0) & ~F.isnan("prediction"))
+    known = fc.actuals(restaurants(spark, data_dir), "restaurant_id", TARGET).join(current, "restaurant_id")
+    errors = known.select((F.abs(F.col(TARGET) - F.col("prediction")) / F.col("prediction")).alias("error"))
+    placed = with_positions(errors, [F.col("error").asc()], pos_col="place", size_col="n")
+    # The smallest k with k >= level percent of n + 1, in whole numbers.
+    wanted = F.floor((level * (F.col("n") + 1) + 99) / 100)
+    margin, n_known = placed.agg(F.max(F.when(F.col("place") + 1 == wanted, F.col("error"))), F.count("*")).first()
+
+    new = openings(spark, data_dir).select("restaurant_id").distinct()
+    new.join(current, "restaurant_id", "left_anti").write.parquet(fresh_dir(f"{work_dir(spark)}/openings_without_forecast"))
+    m, p = F.lit(margin).cast("double"), F.col("prediction")
+    return new.join(current, "restaurant_id").select(
+        "restaurant_id", p, F.greatest(p * (1 - m), m * 0.0).alias("low"), (p * (1 + m)).alias("high"), m.alias("margin"), F.lit(n_known).cast("bigint").alias("n_known")
+    )
+
+
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: how many distinct labelled restaurants and new openings it has scored
     (with a non-null prediction), and which share of each table that is.
@@ -129,7 +155,8 @@ FROM m
 """
 
 
-_LATEST = """WITH f AS (SELECT DISTINCT * FROM forecasts WHERE prediction IS NOT NULL),
+#: Common table expressions: l has each pair's current prediction, p its actual revenue.
+LATEST_CTE = """WITH f AS (SELECT DISTINCT * FROM forecasts WHERE prediction IS NOT NULL),
 v AS (SELECT restaurant_id, model, count(DISTINCT forecast_id) AS n_versions FROM f GROUP BY ALL),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY restaurant_id, model
                                                    ORDER BY scored_at DESC, forecast_id DESC) AS rn FROM f) WHERE rn = 1),
@@ -144,31 +171,31 @@ _POSITION = """CASE model WHEN 'elastic_net' THEN 1 WHEN 'decision_tree' THEN 2
                  WHEN 'gradient_boosted' THEN 4 WHEN 'tuned_gbt' THEN 5 ELSE 6 END"""
 
 LATEST_FORECASTS_SQL = f"""
-{_LATEST}
+{LATEST_CTE}
 SELECT l.restaurant_id, l.model, l.forecast_id, l.prediction, l.scored_at, v.n_versions
 FROM l JOIN v USING (restaurant_id, model)
 """
 
 FORECAST_METRICS_SQL = f"""
-{_LATEST}
+{LATEST_CTE}
 SELECT 'tuned_gbt' AS model, {_METRICS} FROM p WHERE model = 'tuned_gbt'
 """
 
 COMPARE_FORECAST_MODELS_SQL = f"""
-{_LATEST},
+{LATEST_CTE},
 m AS (SELECT model, {_POSITION} AS p0, {_METRICS} FROM p GROUP BY model)
 SELECT model, CAST(row_number() OVER (ORDER BY p0, model) AS INTEGER) AS position, n_scored, rmse, mae, r2 FROM m
 """
 
 BEST_FORECAST_MODEL_SQL = f"""
-{_LATEST},
+{LATEST_CTE},
 m AS (SELECT model, {_POSITION} AS p0, sqrt(avg((revenue - prediction) ^ 2)) AS rmse FROM p GROUP BY model),
 b AS (SELECT model, rmse FROM m ORDER BY rmse, p0, model LIMIT 1)
 SELECT p.model, p.restaurant_id, p.revenue, p.prediction, b.rmse FROM p JOIN b USING (model)
 """
 
 ACTUAL_VS_PREDICTED_SQL = f"""
-{_LATEST},
+{LATEST_CTE},
 t AS (SELECT * FROM p WHERE model = 'tuned_gbt'),
 a AS (SELECT least(min(revenue), min(prediction)) AS axis_min, greatest(max(revenue), max(prediction)) AS axis_max FROM t)
 SELECT restaurant_id, revenue AS actual, prediction AS predicted, axis_min, axis_max
@@ -177,19 +204,19 @@ FROM (SELECT * FROM t ORDER BY CAST('0x' || substr(md5('42:' || CAST(restaurant_
 """
 
 FORECAST_RESIDUALS_SQL = f"""
-{_LATEST}
+{LATEST_CTE}
 SELECT restaurant_id, model, revenue, prediction, revenue - prediction AS residual, abs(revenue - prediction) AS abs_error
 FROM p
 """
 
 RESIDUAL_STATS_SQL = f"""
-{_LATEST}
+{LATEST_CTE}
 SELECT model, count(*) AS n, avg(revenue - prediction) AS mean_residual, stddev_samp(revenue - prediction) AS std_residual
 FROM p GROUP BY model
 """
 
 RESIDUAL_HISTOGRAM_SQL = f"""
-{_LATEST},
+{LATEST_CTE},
 e AS (SELECT model, revenue - prediction AS r FROM p),
 g AS (SELECT model, min(r) AS mn, max(r) AS mx FROM e GROUP BY model),
 w AS (SELECT model, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi
@@ -202,7 +229,7 @@ FROM b
 """
 
 SEGMENT_PREDICTIONS_SQL = f"""
-{_LATEST},
+{LATEST_CTE},
 t AS (SELECT * FROM p WHERE model = 'tuned_gbt'),
 k AS (SELECT 'city' AS key_name, city AS key_value, revenue, prediction FROM t
       UNION ALL SELECT 'brand', brand, revenue, prediction FROM t
@@ -215,3 +242,14 @@ g AS (SELECT key_name, key_value, count(*) AS n,
 SELECT *, CAST(row_number() OVER (PARTITION BY key_name ORDER BY avg_predicted DESC NULLS LAST,
                                   key_value ASC NULLS FIRST) AS INTEGER) AS rank FROM g
 """
+
+OPENING_REVENUE_RANGES_SQL = f"""
+{LATEST_CTE},
+c AS (SELECT restaurant_id, prediction FROM l WHERE model = 'tuned_gbt' AND prediction > 0 AND lower(CAST(prediction AS VARCHAR)) <> 'nan'),
+e AS (SELECT abs(r.revenue - c.prediction) / c.prediction AS error FROM r JOIN c USING (restaurant_id)),
+n AS (SELECT count(*) AS n_known, (9 * (count(*) + 1) + 9) // 10 AS k FROM e),
+m AS (SELECT n_known, (SELECT error FROM (SELECT error, row_number() OVER (ORDER BY error) AS place FROM e) WHERE place = n.k) AS margin FROM n)
+SELECT restaurant_id, prediction, CASE WHEN margin IS NOT NULL THEN greatest(prediction * (1 - margin), 0) END AS low,
+       prediction * (1 + margin) AS high, margin, n_known
+FROM (SELECT DISTINCT restaurant_id FROM openings) JOIN c USING (restaurant_id), m
+"""

@@ -13,20 +13,20 @@ import datetime
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tabinsight.session import fresh_dir, input_fingerprint, work_dir
+from tabinsight.session import exists, fresh_dir, input_fingerprint, work_dir
 from tabinsight.sources.tables import table_path
 
 # Version of the fitting code; part of every key so older saved models are not reused.
-CODE_VERSION = "3"
+CODE_VERSION = "4"
 
 _loaded: dict[tuple[str, str], object] = {}
 
 
-def model_key(spark: SparkSession, data_dir: str, name: str, params: str, tables: tuple[str, ...]) -> str:
+def model_key(spark: SparkSession, data_dir: str, name: str, params: str, tables: tuple[str, ...] = ("restaurants",)) -> str:
     digest = input_fingerprint(spark, *[table_path(data_dir, t) for t in tables], extra=f"{name}|{params}|{CODE_VERSION}")
     return f"{name}-{digest}"
 
@@ -35,8 +35,8 @@ def _registry(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/models/entries"
 
 
-def registered_path(spark: SparkSession, key: str) -> str | None:
-    """The most recently saved model folder for ``key``, if any."""
+def registered(spark: SparkSession, key: str) -> Row | None:
+    """The most recent entry for ``key``, if any: path and saved_at of the model."""
     try:
         rows = (
             spark.read.parquet(_registry(spark))
@@ -47,7 +47,7 @@ def registered_path(spark: SparkSession, key: str) -> str | None:
         )
     except AnalysisException:
         return None
-    return rows[0]["path"] if rows else None
+    return rows[0] if rows else None
 
 
 def load_or_fit(
@@ -66,13 +66,9 @@ def load_or_fit(
     memo = (spark.sparkContext.applicationId, key)
     if memo in _loaded:
         return _loaded[memo]
-    path = registered_path(spark, key)
-    model = None
-    if path:
-        try:
-            model = loader(path)
-        except Exception:
-            model = None
+    entry, model = registered(spark, key), None
+    if entry and exists(spark, entry.path):
+        model = loader(entry.path)
     if model is None:
         model = fit()
         path = fresh_dir(f"{work_dir(spark)}/models/{key}")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ from tabinsight.operators import features as fe
 from tabinsight.operators import models as mo
 from tabinsight.operators.tuning import cross_validate_boosting, tuned_holdout
 from tabinsight.plans.features import model_frame, test_rows, training_rows, valid_row
-from tabinsight.plans.model_store import load_or_fit
+from tabinsight.plans.model_store import load_or_fit, model_key, registered
 from tabinsight.plans.tables import openings, restaurants, with_date_features
-from tabinsight.session import fresh_dir, work_dir
+from tabinsight.session import fresh_dir, input_fingerprint, work_dir
+from tabinsight.sources.tables import table_path
 from tabinsight.spec import OPENINGS, RESTAURANTS
 
 TARGET = RESTAURANTS.target
@@ -172,14 +175,17 @@ def _grid(depths, rounds):
     return mo.gbt_regressor(TARGET, step=0.1, subsample=0.8, seed=42), [(d, r) for d in depths for r in rounds]
 
 
+def _tuning_params(folds: int, depths, rounds) -> str:
+    return f"folds={folds};depths={list(depths)};rounds={list(rounds)}"
+
+
 def _tuned(spark: SparkSession, data_dir: str, folds: int, depths, rounds) -> CrossValidatorModel:
     reg, _points = _grid(depths, rounds)
-    params = f"folds={folds};depths={list(depths)};rounds={list(rounds)}"
     return load_or_fit(
         spark,
         data_dir,
         "tuned_gbt_cv",
-        params,
+        _tuning_params(folds, depths, rounds),
         lambda: cross_validate_boosting(_prepared_training(spark, data_dir), RESTAURANTS, reg, depths, rounds, folds=folds),
         loader=CrossValidatorModel.load,
     )
@@ -276,6 +282,61 @@ def score_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_new_openings(model, openings(spark, data_dir), f"{work_dir(spark)}/opening_scores")
 
 
+def explain_opening_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five columns that move the elastic net's forecast of each new restaurant most against
+    the average training restaurant, and the sum of all others.
+
+    Baseline plus contributions is the prediction.
+    """
+    m = fitted_model(spark, data_dir, "linear_regression")
+    # One row: the mean of every slot and of the label over the rows the model was fitted on.
+    used = _fitted_rows(m, spark, data_dir)
+    means, baseline = used.agg(Summarizer.mean(F.col(fe.FEATURES_COL)), F.avg(TARGET)).first()
+    new = mo.score(m, model_frame(openings(spark, data_dir).dropDuplicates([OPENINGS.id_col]), OPENINGS))
+    found = ex.linear_contributions(new, OPENINGS.id_col, mo.learner(m), means.toArray(), _names(m))
+    return found.select("restaurant_id", "rank", "column_name", "contribution", F.lit(baseline).alias("baseline"), "prediction")
+
+
+def _fitted_rows(model, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows that a model learned from: labelled, with valid features."""
+    return mo.score(model, training_rows(spark, data_dir).where(F.col(TARGET).isNotNull() & ~F.isnan(TARGET)))
+
+
+def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved regression models of this input with their settings, path and time.
+
+    Models that are not saved yet are fitted first.  A scoring job pins a model by its path,
+    see ``score_openings_with``; models of earlier inputs keep theirs.
+    """
+    linear = fitted_model(spark, data_dir, "linear_regression")
+    for name in MODEL_ORDER[1:]:
+        fitted_model(spark, data_dir, name)
+    tuned = mo.learner(tuned_model(spark, data_dir))
+    settings = {
+        "linear_regression": {"reg_param": 0.01, "l1_ratio": 0.5},
+        "decision_tree": {"max_depth": 10},
+        "random_forest": {"max_depth": 10, "n_trees": 100, "subsample": 0.8},
+        "gradient_boosted": {"max_depth": 8, "n_trees": 100, "step_size": 0.1, "subsample": 0.8},
+        TUNED: {"max_depth": tuned.getMaxDepth(), "n_trees": tuned.getNumTrees, "step_size": 0.1, "subsample": 0.8},
+    }
+    n_train = _fitted_rows(linear, spark, data_dir).count()
+    digest = input_fingerprint(spark, table_path(data_dir, "restaurants"))
+    rows = []
+    for name, given in settings.items():
+        key = model_key(spark, data_dir, *((name, "v1") if name != TUNED else ("tuned_gbt_cv", _tuning_params(3, (6, 8), (50,)))))
+        entry = registered(spark, key)
+        path = entry.path if name != TUNED else f"{entry.path}/bestModel"
+        rows.append((name, *[given.get(c) for c in ("max_depth", "n_trees", "step_size", "subsample", "reg_param", "l1_ratio")], n_train, digest, path, entry.saved_at))
+    schema = """model string, max_depth int, n_trees int, step_size double, subsample double, reg_param double,
+                l1_ratio double, n_train long, input_digest string, path string, saved_at timestamp_ntz"""
+    return spark.createDataFrame(rows, schema).withColumn("saved_at", F.col("saved_at").cast("timestamp"))
+
+
+def score_openings_with(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Score the new restaurants with the very model saved at ``path``, as the registry lists it."""
+    return score_new_openings(PipelineModel.load(path), openings(spark, data_dir)).drop("model")
+
+
 def _named_slots(spark, data_dir, name) -> DataFrame:
     m = fitted_model(spark, data_dir, name)
     layout = _layout(m)

@@ -34,6 +34,12 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/") + "/tabinsight"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder, on any storage that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def input_fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
     """Short digest of input files (name, size, time of change) and parameters.
 

@@ -9,8 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabinsight.operators import models as mo
+from tabinsight.operators.tuning import cross_validate_boosting
 from tabinsight.plans import features as pf
 from tabinsight.plans import models as pm
+from tabinsight.spec import RESTAURANTS
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +123,36 @@ def test_train_and_evaluate_matches_the_evaluator(spark, small):
     assert m.rmse == pytest.approx(ev.setMetricName("rmse").evaluate(scored), rel=1e-9)
     assert m.mae == pytest.approx(ev.setMetricName("mae").evaluate(scored), rel=1e-9)
     assert m.r2 == pytest.approx(ev.setMetricName("r2").evaluate(scored), rel=1e-9)
+
+
+def test_explained_openings_add_up_to_their_predictions(spark, small):
+    rows = pm.explain_opening_scores(spark, small).toPandas()
+    total = rows.groupby("restaurant_id").agg({"contribution": "sum", "baseline": "first", "prediction": "first", "rank": ["min", "max", "count"]})
+    assert np.allclose(total[("baseline", "first")] + total[("contribution", "sum")], total[("prediction", "first")], rtol=1e-6)
+    assert (total[("rank", "count")] == 6).all() and set(rows[rows["rank"] == 6].column_name) == {"other"}
+    top = rows[rows["rank"] < 6].sort_values(["restaurant_id", "rank"])
+    assert top.groupby("restaurant_id").contribution.apply(lambda c: c.abs().is_monotonic_decreasing).all()
+    # A numeric column's contribution is its coefficient times its distance from the mean.
+    coefs = {r.name: r.coefficient for r in pm.fit_linear(spark, small).collect()}
+    known = pm.mo.score(pm.fitted_model(spark, small, "linear_regression"), pf.training_rows(spark, small).where("revenue is not null"))
+    one = top[top.column_name.str.startswith("x")].iloc[0]
+    mean = known.agg(F.avg(one.column_name)).first()[0]
+    value = pf.openings(spark, small).where(F.col("restaurant_id") == int(one.restaurant_id)).first()[one.column_name]
+    assert one.contribution == pytest.approx(coefs[one.column_name] * (value - mean), rel=1e-6)
+
+
+def test_registry_lists_models_that_score(spark, small):
+    rows = {r.model: r for r in pm.model_registry(spark, small).collect()}
+    assert set(rows) == {*pm.MODEL_ORDER, pm.TUNED} and len({r.path for r in rows.values()}) == 5
+    assert len({(r.input_digest, r.n_train) for r in rows.values()}) == 1 and rows[pm.TUNED].max_depth in (6, 8)
+    assert sorted(pm.model_registry(spark, small).collect()) == sorted(rows.values())
+    pinned = pm.score_openings_with(spark, small, rows[pm.TUNED].path).collect()
+    assert sorted(pinned) == sorted(pm.score_openings(spark, small).drop("model").collect())
+
+
+def test_a_shorter_run_is_the_start_of_a_longer_one(spark, small):
+    """The error read after fewer rounds is that of a fit with fewer rounds."""
+    regressor = mo.gbt_regressor("revenue", step=0.1, subsample=0.8, seed=42)
+    train = pf.training_rows(spark, small)
+    errors = lambda rounds: cross_validate_boosting(train, RESTAURANTS, regressor, (2,), rounds, folds=2).avgMetrics
+    assert errors((3, 5)) == pytest.approx([*errors((3,)), *errors((5,))], rel=1e-9)
