@@ -18,10 +18,30 @@ import regex
 from pyspark.sql import DataFrame
 
 from tabinsight.llm.texts import id_and_text
-from tabinsight.llm.token_counts import REMEMBERED, remember
+from tabinsight.llm.token_counts import REMEMBERED, SETTLED_TEXT, remember
 from tabinsight.llm.vocabulary import CROWDED_SPACE, SPLIT_PATTERN, read_ranks
 
 NEVER = 1 << 40
+#: A letter, a number and another sign, for the kinds of characters the split pattern knows.
+KINDS = "a1!"
+SPACE = "\u2003"
+#: Characters whose kinds are looked up together.
+BLOCK = 1024
+
+
+def kinds_of(characters: set[str]) -> dict[str, str]:
+    """What the tokenizer library takes each character for: a letter, a number, another sign or
+    white space, shown by one that all Unicode versions agree on.
+
+    The library has no table to ask.  But it gives a text one token if that is in its
+    vocabulary and the split pattern leaves it whole.
+    """
+    import tiktoken
+
+    order = sorted(characters)
+    whole = {(k + c).encode(): 256 + i for i, (k, c) in enumerate((k, c) for c in order for k in KINDS)}
+    probe = tiktoken.Encoding("kinds", pat_str=SPLIT_PATTERN, mergeable_ranks={bytes([b]): b for b in range(256)} | whole, special_tokens={})
+    return {c: next((k for k in KINDS if len(probe.encode_ordinary(k + c)) == 1), SPACE) for c in order}
 
 
 class ByteBpe:
@@ -34,7 +54,9 @@ class ByteBpe:
         self.fits: dict[tuple[int, int], bool] = {}
         self.known_words: dict[str, bytes] = {}
         self.known_pieces: dict[str, bytes] = {}
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
+        self.cut = regex.compile(SPLIT_PATTERN).findall
+        self.settled = regex.compile(SETTLED_TEXT).fullmatch
+        self.kinds: dict[str, str] = {}
         # The tokens at a token's left (right) edge while merging builds it, smallest first.
         self.left_edge: dict[int, tuple[int, ...]] = {}
         self.right_edge: dict[int, tuple[int, ...]] = {}
@@ -126,6 +148,22 @@ class ByteBpe:
                 return after, fresh + table[old:]
         return after, fresh
 
+    def pieces(self, text: str) -> list[str]:
+        """Pieces of a text.  Characters that not all Unicode versions know are cut as the
+        tokenizer library takes them, not as the regex module does."""
+        if self.settled(text):
+            return self.cut(text)
+        rare = {c for c in set(text) if not self.settled(c)}
+        while new := rare - self.kinds.keys():
+            # Texts use neighbours, so a whole block is looked up at once.
+            block = ord(new.pop()) // BLOCK * BLOCK
+            self.kinds |= kinds_of({chr(c) for c in range(block, block + BLOCK) if not 0xD800 <= c < 0xE000})
+        shown, out, at = text.translate({ord(c): self.kinds[c] for c in rare}), [], 0
+        for piece in self.cut(shown):
+            out.append(text[at : at + len(piece)])
+            at += len(piece)
+        return out
+
     def piece(self, piece: str) -> bytes:
         """Ids of one piece as little-endian unsigned 32-bit integers."""
         ids = self.read_back(self.last_tokens(piece.encode(), []))

@@ -302,3 +302,15 @@ def test_stages_leave_other_columns_alone(spark):
         found = {tuple(r) for r in left.drop("n_chars").collect()}
         assert found == {r[:-1] for r in rows}, name
     assert corpus_pipeline.cut_repeated_passages(spark, docs.drop("n_chars"), "").columns == docs.columns[:-1]
+
+
+def test_rare_characters_are_cut_as_the_library_does():
+    """Letters, numbers and signs that only some Unicode versions know, from all planes."""
+    import tiktoken
+
+    own = bpe.ByteBpe(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    for c in [*range(0x250, 0x33000, 61), *range(0x33000, 0x110000, 4099)]:
+        if not 0xD800 <= c < 0xE000:
+            text = f"a{chr(c)}a1{chr(c)}1 {chr(c)}!"
+            assert list(array("I", own.encode(text))) == library.encode_ordinary(text), hex(c)
