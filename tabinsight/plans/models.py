@@ -19,11 +19,12 @@ from tabinsight.operators import evaluation as ev
 from tabinsight.operators import explain as ex
 from tabinsight.operators import features as fe
 from tabinsight.operators import models as mo
+from tabinsight.operators import trees as tr
 from tabinsight.operators.tuning import cross_validate_boosting, tuned_holdout
 from tabinsight.plans.features import model_frame, test_rows, training_rows, valid_row
 from tabinsight.plans.model_store import load_or_fit, model_key, registered
 from tabinsight.plans.tables import openings, restaurants, with_date_features
-from tabinsight.session import fresh_dir, input_fingerprint, work_dir
+from tabinsight.session import fresh_dir, input_fingerprint, tidied, work_dir
 from tabinsight.sources.tables import table_path
 from tabinsight.spec import OPENINGS, RESTAURANTS
 
@@ -292,11 +293,36 @@ def explain_opening_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row: the mean of every slot and of the label over the rows the model was fitted on.
     used = _fitted_rows(m, spark, data_dir)
     means, baseline = used.agg(Summarizer.mean(F.col(fe.FEATURES_COL)), F.avg(TARGET)).first()
-    new = mo.score(m, model_frame(openings(spark, data_dir).dropDuplicates([OPENINGS.id_col]), OPENINGS))
+    new = _scored_openings(m, spark, data_dir)
     found = ex.linear_contributions(new, OPENINGS.id_col, mo.learner(m), means.toArray(), _names(m))
     return found.select("restaurant_id", "rank", "column_name", "contribution", F.lit(baseline).alias("baseline"), "prediction")
 
 
+def _scored_openings(model, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorable new restaurant once, with its feature vector and prediction."""
+    return mo.score(model, model_frame(openings(spark, data_dir).dropDuplicates([OPENINGS.id_col]), OPENINGS))
+
+
+@tidied
+def explain_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five columns that move the tuned boosted model's forecast of each new restaurant most,
+    as exact Shapley values, and the sum of all others.
+
+    Baseline plus contributions is the prediction.
+    """
+    m = tuned_model(spark, data_dir)
+    return tr.tree_contributions(_scored_openings(m, spark, data_dir), OPENINGS.id_col, mo.learner(m), _names(m))
+
+
+@tidied
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the random forest predicts the test rows when the values of one source
+    column are shuffled among them, for every column."""
+    m = fitted_model(spark, data_dir, "random_forest")
+    scored = _scored_test(m, spark, data_dir).where(~F.isnan(TARGET))
+    return tr.permutation_importances(scored, TARGET, mo.learner(m), _names(m))
+
+
 def _fitted_rows(model, spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that a model learned from: labelled, with valid features."""
     return mo.score(model, training_rows(spark, data_dir).where(F.col(TARGET).isNotNull() & ~F.isnan(TARGET)))

@@ -62,16 +62,22 @@ def input_fingerprint(spark: SparkSession, *paths: str, extra: str = "") -> str:
     return h.hexdigest()[:16]
 
 
+def step_dir(spark: SparkSession, name: str) -> str:
+    """A new shared folder for a step of a job, which the surrounding :func:`tidied` removes."""
+    path = fresh_dir(f"{work_dir(spark)}/steps/{name}")
+    if _steps.get() is not None:
+        _steps.get().append(path)
+    return path
+
+
 def written_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new shared folder and read back.
 
     Values that depend on how rows were partitioned are fixed by this: every later read
     sees the same ones.
     """
-    path = fresh_dir(f"{work_dir(df.sparkSession)}/steps/{name}")
+    path = step_dir(df.sparkSession, name)
     df.write.parquet(path)
-    if _steps.get() is not None:
-        _steps.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
