@@ -176,3 +176,33 @@ def test_constant_revenue_gives_no_r2(spark, landing):
     sf.forecast_metrics_stream(spark, folder, "forecasts*.parquet", out)
     (row,) = sf.forecast_metrics_result(spark, out, table, "restaurant_id", "revenue").collect()
     assert row.n_scored == 3 and row.r2 is None and row.rmse == pytest.approx(0.2)
+
+
+def test_a_report_is_kept_for_every_landed_file(spark, odd_dir, landing, monkeypatch):
+    """Stops before, between and after the files lose and repeat no report; one file is empty."""
+    folder, out = landing
+    parts = _split(f"{odd_dir}/restaurants.parquet", "restaurants", folder, 3, copy_last=True)
+    empty = os.path.join(os.path.dirname(parts[0]), "restaurants-part-empty.parquet")
+    pq.write_table(pq.read_table(parts[0]).slice(0, 0), empty)
+    order = [parts[0], empty, *parts[1:]]
+    for i, p in enumerate(order):
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def run():
+        sr.quality_snapshots_stream(spark, folder, "restaurants*.parquet", RESTAURANTS_SCHEMA, out)
+
+    _land(order[:1], folder)
+    run()
+    _land(order[1:3], folder)
+    with monkeypatch.context() as broken:
+        # The job stops after the counts are logged, before the reports are written.
+        broken.setattr(sr, "quality_by_file", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run()
+    _land(order[3:], folder)
+    run()
+    run()
+    found = sr.quality_snapshots(spark, out)
+    for n in range(1, 5):
+        so_far = spark.read.schema(RESTAURANTS_SCHEMA).parquet(*order[:n])
+        assert _rows(found.where(F.col("file_no") == n).drop("file_no")) == _rows(qual.quality_report(so_far))
