@@ -79,13 +79,15 @@ class Tree:
                 todo += [(child, rows[nearest == k]) for k, child in enumerate(node[1])]
         return found
 
-    def search(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves of a best-bin-first search."""
-        queue, found, n = [(0.0, 0, self.root)], [], 0
-        while queue and len(found) < visits:
+    def search(self, query: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves of a best-bin-first search, and as many more as it takes
+        until they hold ``least`` vectors by ``sizes``."""
+        queue, found, n, held = [(0.0, 0, self.root)], [], 0, 0
+        while queue and (len(found) < visits or held < least):
             _, _, node = heappop(queue)
             if isinstance(node, int):
                 found.append(node)
+                held += sizes.get(node, 0) if sizes else 0
                 continue
             for near, child in zip((node[0] @ query).tolist(), node[1]):
                 n += 1
@@ -164,8 +166,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     visits = needed[min(len(needed) - 1, int(RECALL * len(needed)))]
 
     # One row per leaf, so these are as small as the tree.
-    shelves = shelved({r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()})
-    per_leaf = spark.sparkContext.broadcast(shelves)
+    sizes = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}
+    shelves = shelved(sizes)
+    per_leaf, held = spark.sparkContext.broadcast(shelves), spark.sparkContext.broadcast(sizes)
     places = spark.createDataFrame([(leaf, *place) for leaf, place in shelves.items()], "leaf long, shelf long, blocks long")
     stored = placed.join(F.broadcast(places), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
 
@@ -175,7 +178,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
             rows = []
             for i, q in enumerate(unit(matrix(batch.column(1))) if batch.num_rows else []):
                 opened: dict = {}
-                for leaf in tree.search(q, visits):
+                for leaf in tree.search(q, visits, held.value, k + 1):
                     if leaf in per_leaf.value:
                         opened.setdefault(per_leaf.value[leaf], []).append(leaf)
                 rows += [(i, shelf, b, leaves) for (shelf, blocks), leaves in opened.items() for b in range(blocks)]

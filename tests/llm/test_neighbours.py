@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabinsight.llm.neighbours import BLOCK_VECTORS, nearest, shelved
+from tabinsight.llm.neighbours import BLOCK_VECTORS, Tree, nearest, shelved, unit
 
 
 def test_recall_scores_and_odd_vectors(spark):
@@ -41,3 +41,14 @@ def test_few_or_no_vectors(spark):
 def test_shelves_hold_neighbouring_leaves_and_split_large_ones():
     third, large = BLOCK_VECTORS // 3, 5 * BLOCK_VECTORS
     assert shelved({2: third, 0: third, 1: third, 3: large, 5: 1}) == {0: (0, 1), 1: (0, 1), 2: (0, 1), 3: (1, 5), 5: (2, 1)}
+
+
+def test_search_goes_on_until_enough_vectors_are_held():
+    x = unit(np.random.default_rng(2).normal(size=(2000, 8)))
+    tree = Tree(x, 100)
+    order = tree.search(x[0], tree.leaves)
+    # Leaves made small for the test: the nearest holds one vector, the next none, all others two.
+    sizes = {leaf: 2 for leaf in order[2:]} | {order[0]: 1}
+    assert tree.search(x[0], 1, sizes, 6) == order[:5]
+    assert tree.search(x[0], 7, sizes, 6) == order[:7]
+    assert tree.search(x[0], 1, sizes, 10**6) == order
