@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -96,17 +98,52 @@ def ranked_features(df: DataFrame, target: str, features: Sequence[str], k: int)
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair of ``cols`` (diagonal included) over rows where
-    both values are present; computed once per unordered pair and mirrored."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    values = F.array(*[F.struct(clean_number(a).alias("a"), clean_number(b).alias("b")) for a, b in pairs])
-    a, b = F.col("v.a"), F.col("v.b")
-    agg = (
-        df.select(F.posexplode(values).alias("i", "v"))
-        .groupBy("i")
-        .agg(F.regr_count(a, b).cast("bigint").alias("n_pairs"), _r(a, b).alias("r"))
-    )
-    one = agg.select(
-        _name([a for a, _ in pairs], "i").alias("col_a"), _name([b for _, b in pairs], "i").alias("col_b"), "n_pairs", "r"
+    both values are present.
+
+    Every partition adds up its products for all pairs at once, as matrix products with a mask
+    of the values present, so only one row per pair and partition is shuffled.
+    """
+    first, second = np.triu_indices(len(cols))
+
+    def add_up(batches):
+        pivot = None
+        for batch in batches:
+            x = batch.to_numpy(float)
+            here = ~np.isnan(x)
+            if pivot is None:
+                # Values are taken relative to a typical one, so that large ones stay accurate.
+                pivot = np.where(here, x, 0).sum(axis=0) / np.maximum(here.sum(axis=0), 1)
+                sums = np.zeros((4, len(cols), len(cols)))
+                low, high = np.full(sums[0].shape, np.inf), np.full(sums[0].shape, -np.inf)
+            z, m = np.where(here, x - pivot, 0), here.astype(float)
+            sums += np.stack([m.T @ m, z.T @ m, (z * z).T @ m, z.T @ z])
+            for j in range(len(cols)):
+                both = here & here[:, j : j + 1]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        if pivot is not None:
+            n, total, squares, products = sums
+            some = np.maximum(n, 1)
+            # [i, j] describes column i over the rows that also have column j.
+            found = {"mean": pivot[:, None] + total / some, "var": squares - total**2 / some, "low": low, "high": high}
+            pairs = {"a": first, "b": second, "n": n[first, second], "ab": (products - total * total.T / some)[first, second]}
+            sides = {f"{k}_{side}": v[at] for k, v in found.items() for side, at in (("a", (first, second)), ("b", (second, first)))}
+            yield pd.DataFrame(pairs | sides)
+
+    values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    fields = [f"{k}_{side} double" for k in ("mean", "var", "low", "high") for side in "ab"]
+    parts = values.mapInPandas(add_up, f"a int, b int, n double, ab double, {', '.join(fields)}")
+    pair = Window.partitionBy("a", "b")
+    mean = lambda side: F.sum(F.col("n") * F.col(f"mean_{side}")).over(pair) / F.greatest(F.sum("n").over(pair), F.lit(1.0))
+    off = parts.withColumns({f"off_{side}": F.col(f"mean_{side}") - mean(side) for side in "ab"})
+    merged = off.groupBy("a", "b").agg(
+        F.sum("n").cast("bigint").alias("n_pairs"),
+        F.sum(F.expr("ab + n * off_a * off_b")).alias("ab"),
+        *[F.sum(F.expr(f"var_{s} + n * off_{s} * off_{s}")).alias(f"var_{s}") for s in "ab"],
+        *[(F.min(f"low_{s}") < F.max(f"high_{s}")).alias(f"varies_{s}") for s in "ab"],
     )
-    mirrored = one.where("col_a != col_b").select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "r")
-    return one.unionByName(mirrored)
+    spread = F.sqrt("var_a") * F.sqrt("var_b")
+    r = F.when(F.col("varies_a") & F.col("varies_b") & (spread > 0), F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.col("ab") / spread))
+    ways = F.array_distinct(F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    out = merged.select("n_pairs", r.alias("r"), F.inline(ways).alias("i", "j"))
+    return out.select(_name(cols, "i").alias("col_a"), _name(cols, "j").alias("col_b"), "n_pairs", "r")

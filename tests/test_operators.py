@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -267,3 +268,20 @@ def test_vector_elements_become_columns(spark):
 
     df = spark.createDataFrame([(Vectors.dense(1.0, 2.0, 3.0),), (Vectors.sparse(3, {1: 5.0}),)], ["v"])
     assert [tuple(r) for r in df.select(*vector_elements("v", ["a", "b"])).collect()] == [(1.0, 2.0), (0.0, 5.0)]
+
+
+def test_correlation_matrix_equals_pandas_on_gaps_and_large_values(spark):
+    r = np.random.default_rng(5)
+    x = r.normal(size=(400, 4)) @ r.normal(size=(4, 4)) + [0, 1e9, -5, 0]
+    x[r.random(x.shape) < 0.2] = np.nan
+    pdf = pd.DataFrame(x, columns=list("abcd")).assign(constant=0.1, never=np.nan, once=[7.0] + [np.nan] * 399)
+    found = corr.correlation_matrix(spark.createDataFrame(pdf).repartition(3), list(pdf.columns)).toPandas()
+    assert len(found) == 49 and not found.duplicated(["col_a", "col_b"]).any()
+    expected = pdf.corr()
+    for row in found.itertuples():
+        assert row.n_pairs == (pdf[row.col_a].notna() & pdf[row.col_b].notna()).sum()
+        if {row.col_a, row.col_b} & {"constant", "never", "once"}:
+            assert np.isnan(row.r)
+        else:
+            assert row.r == pytest.approx(expected.loc[row.col_a, row.col_b], rel=1e-6)
+    assert corr.correlation_matrix(spark.createDataFrame(pdf).limit(0), ["a", "b"]).count() == 0
