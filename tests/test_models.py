@@ -156,3 +156,12 @@ def test_a_shorter_run_is_the_start_of_a_longer_one(spark, small):
     train = pf.training_rows(spark, small)
     errors = lambda rounds: cross_validate_boosting(train, RESTAURANTS, regressor, (2,), rounds, folds=2).avgMetrics
     assert errors((3, 5)) == pytest.approx([*errors((3,)), *errors((5,))], rel=1e-9)
+
+
+def test_linear_model_learns_from_rows_where_they_are(spark, small, monkeypatch):
+    """Its sums need no arrangement, so the training rows are not shuffled for it."""
+    given = []
+    monkeypatch.setattr(pm, "load_or_fit", lambda _spark, _dir, _name, _params, fit: fit())
+    monkeypatch.setattr(mo, "fit", lambda rows, *_: given.append(rows))
+    pm.fitted_model(spark, small, "linear_regression")
+    assert "Exchange" not in given[0]._jdf.queryExecution().toString()
