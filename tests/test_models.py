@@ -4,10 +4,12 @@ what its definition implies, not against fixed numbers."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tabinsight.operators import explain as ex
 from tabinsight.operators import models as mo
 from tabinsight.operators.tuning import cross_validate_boosting
 from tabinsight.plans import features as pf
@@ -165,3 +167,10 @@ def test_linear_model_learns_from_rows_where_they_are(spark, small, monkeypatch)
     monkeypatch.setattr(mo, "fit", lambda rows, *_: given.append(rows))
     pm.fitted_model(spark, small, "linear_regression")
     assert "Exchange" not in given[0]._jdf.queryExecution().toString()
+
+
+def test_rows_are_explained_a_few_at_a_time():
+    """Large batches are cut, so that memory does not follow their size; no row is lost."""
+    parts = list(ex.small_batches([pd.DataFrame({"id": range(2500)}), pd.DataFrame({"id": []})], rows=1000))
+    assert [len(p) for p in parts] == [1000, 1000, 500]
+    assert [i for p in parts for i in p.id] == list(range(2500))
