@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.operators import explain as ex
 from tabinsight.operators import models as mo
+from tabinsight.operators import tuning
 from tabinsight.operators.tuning import cross_validate_boosting
 from tabinsight.plans import features as pf
 from tabinsight.plans import models as pm
@@ -174,3 +175,19 @@ def test_rows_are_explained_a_few_at_a_time():
     parts = list(ex.small_batches([pd.DataFrame({"id": range(2500)}), pd.DataFrame({"id": []})], rows=1000))
     assert [len(p) for p in parts] == [1000, 1000, 500]
     assert [i for p in parts for i in p.id] == list(range(2500))
+
+
+def test_tuning_uses_no_more_tasks_than_cores(spark, small, monkeypatch):
+    """Every task sends the statistics of a whole tree, so more rows do not bring more tasks."""
+    tasks = []
+
+    def stop(rest, _spec):
+        tasks.append(rest.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(tuning, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(tuning, "encode", stop)
+    with pytest.raises(InterruptedError):
+        cross_validate_boosting(pf.training_rows(spark, small), RESTAURANTS, mo.gbt_regressor("revenue"), (2,), (2,), folds=2)
+    assert set(tasks) == {spark.sparkContext.defaultParallelism}
+    assert mo.n_tasks(10_000_000, 12) == 50
