@@ -3,6 +3,8 @@ what its definition implies, not against fixed numbers."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,12 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabinsight.operators import explain as ex
+from tabinsight.operators import features as fe
 from tabinsight.operators import models as mo
 from tabinsight.operators import tuning
 from tabinsight.operators.tuning import cross_validate_boosting
 from tabinsight.plans import features as pf
 from tabinsight.plans import models as pm
-from tabinsight.spec import RESTAURANTS
+from tabinsight.spec import RESTAURANTS, TableSpec
 
 
 @pytest.fixture(scope="module")
@@ -191,3 +194,21 @@ def test_tuning_uses_no_more_tasks_than_cores(spark, small, monkeypatch):
         cross_validate_boosting(pf.training_rows(spark, small), RESTAURANTS, mo.gbt_regressor("revenue"), (2,), (2,), folds=2)
     assert set(tasks) == {spark.sparkContext.defaultParallelism}
     assert mo.n_tasks(10_000_000, 12) == 50
+
+
+@pytest.mark.parametrize("make", [mo.tree_regressor, partial(mo.gbt_regressor, max_iter=3)])
+def test_labels_that_no_split_can_use_cost_nothing(spark, make):
+    """Trees come out the same without them, and importances still list every slot."""
+    spec = TableSpec("id", "y", ("town", "kind"), "day", ("x",), date_features=())
+    i = F.col("id")
+    town = F.when(i % 40 == 0, F.concat(F.lit("rare "), i.cast("string"))).otherwise(F.concat(F.lit("town "), (i % 7).cast("string")))
+    y = (i % 7 == 3).cast("double") * 5 + F.sin(i) + F.when(i % 40 == 0, 9.0).otherwise(0.0)
+    train = spark.range(0, 40_000, 1, 4).select("id", town.alias("town"), (i % 3).cast("string").alias("kind"), F.cos(i * 3).alias("x"), y.alias("y"))
+    learner = make("y", max_depth=4)
+    encoding, rows = mo.encode(train, spec)
+    model, plain = mo.fit_encoded(encoding, rows, learner), learner.fit(rows)
+    width = len(fe.feature_layout(mo.indexer(model), spec))
+    assert width == 1000 + 7 + 3 + 1 and mo.learner(model).numFeatures < width / 2
+    assert mo.importances(model, width).toArray() == pytest.approx(plain.featureImportances.toArray())
+    both = plain.transform(rows).agg(F.sum("prediction"), F.sum(F.col("prediction") ** 2)).first()
+    assert tuple(mo.score(model, train).agg(F.sum("prediction"), F.sum(F.col("prediction") ** 2)).first()) == pytest.approx(tuple(both))
