@@ -21,6 +21,7 @@ from tabinsight.sources.tables import FORECASTS_SCHEMA, OPENINGS_SCHEMA, RESTAUR
 from tabinsight.spec import OPENINGS, RESTAURANTS
 from tabinsight.streaming import forecasts as sf
 from tabinsight.streaming import restaurants as sr
+from tabinsight.streaming.runner import finished_attempts
 
 
 def _rows(df):
@@ -206,3 +207,25 @@ def test_a_report_is_kept_for_every_landed_file(spark, odd_dir, landing, monkeyp
     for n in range(1, 5):
         so_far = spark.read.schema(RESTAURANTS_SCHEMA).parquet(*order[:n])
         assert _rows(found.where(F.col("file_no") == n).drop("file_no")) == _rows(qual.quality_report(so_far))
+
+
+def test_waiting_files_are_checked_together(spark, odd_dir, landing):
+    """The state of all rows is opened once for them, not once for each."""
+    folder, out = landing
+    parts = _split(f"{odd_dir}/restaurants.parquet", "restaurants", folder, 3, copy_last=True)
+    _land(parts, folder)
+    sr.quality_stream(spark, folder, "restaurants*.parquet", RESTAURANTS_SCHEMA, out)
+    assert [b for b, _attempt in finished_attempts(spark, f"{out}/distinct")] == [0]
+    everything = spark.read.schema(RESTAURANTS_SCHEMA).parquet(*parts)
+    assert _rows(sr.quality_result(spark, out)) == _rows(qual.quality_report(everything))
+
+
+def test_a_delivery_in_several_files_gets_one_report(spark, odd_dir, landing):
+    folder, out = landing
+    parts = _split(f"{odd_dir}/restaurants.parquet", "restaurants", folder, 4)
+    for landed in (2, 4):
+        _land(parts[landed - 2 : landed], folder)
+        sr.quality_snapshots_stream(spark, folder, "restaurants*.parquet", RESTAURANTS_SCHEMA, out, None)
+        report = qual.quality_report(spark.read.schema(RESTAURANTS_SCHEMA).parquet(*parts[:landed]))
+        latest = sr.quality_snapshots(spark, out).where(F.col("file_no") == landed // 2).drop("file_no")
+        assert _rows(latest) == _rows(report)
