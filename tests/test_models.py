@@ -196,6 +196,25 @@ def test_tuning_uses_no_more_tasks_than_cores(spark, small, monkeypatch):
     assert mo.n_tasks(10_000_000, 12) == 50
 
 
+def test_tuning_reads_its_rows_once_for_all_folds(spark, small, monkeypatch):
+    """The folds encode rows that are kept, and the learners get encoded rows that are kept."""
+    given, encode = [], tuning.encode
+    monkeypatch.setattr(tuning, "encode", lambda rest, spec: given.append(rest._jdf.queryExecution().toString()) or encode(rest, spec))
+    regressor = mo.gbt_regressor("revenue")
+    fit = type(regressor).fit
+
+    def seen(self, rows):
+        given.append(rows.storageLevel.useMemory)
+        return fit(self, rows)
+
+    monkeypatch.setattr(type(regressor), "fit", seen)
+    monkeypatch.setattr(tuning, "fit", lambda *_: None)
+    monkeypatch.setattr(tuning.CrossValidator, "_copyValues", lambda _self, to: to)
+    cross_validate_boosting(pf.training_rows(spark, small), RESTAURANTS, regressor, (2,), (2,), folds=2)
+    assert all("InMemoryRelation" in plan for plan in given if isinstance(plan, str))
+    assert [kept for kept in given if isinstance(kept, bool)] == [True, True]
+
+
 @pytest.mark.parametrize("make", [mo.tree_regressor, partial(mo.gbt_regressor, max_iter=3)])
 def test_labels_that_no_split_can_use_cost_nothing(spark, make):
     """Trees come out the same without them, and importances still list every slot."""
