@@ -215,6 +215,24 @@ def test_tuning_reads_its_rows_once_for_all_folds(spark, small, monkeypatch):
     assert [kept for kept in given if isinstance(kept, bool)] == [True, True]
 
 
+def test_fits_side_by_side_share_the_cores(spark, small, monkeypatch):
+    """All fits together get a task for every core, and learn from every row outside their fold."""
+    given, regressor, train = [], mo.gbt_regressor("revenue"), pf.training_rows(spark, small)
+    fit = type(regressor).fit
+
+    def seen(self, rows):
+        given.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(tuning, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(type(regressor), "fit", seen)
+    monkeypatch.setattr(tuning, "fit", lambda *_: None)
+    monkeypatch.setattr(tuning.CrossValidator, "_copyValues", lambda _self, to: to)
+    cross_validate_boosting(train, RESTAURANTS, regressor, (2,), (2,), folds=2)
+    assert [tasks for tasks, _n in given] == [-(-spark.sparkContext.defaultParallelism // 2)] * 2
+    assert sum(n for _tasks, n in given) == mo.encode(train, RESTAURANTS)[1].count()
+
+
 @pytest.mark.parametrize("make", [mo.tree_regressor, partial(mo.gbt_regressor, max_iter=3)])
 def test_labels_that_no_split_can_use_cost_nothing(spark, make):
     """Trees come out the same without them, and importances still list every slot."""
